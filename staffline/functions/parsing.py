@@ -52,7 +52,7 @@ def signed_hours_between(later: Column, earlier: Column) -> Column:
 
 def parse_iso_date(c: Column) -> Column:
     """A ``yyyy-MM-dd`` date, else null."""
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def first_token(c: Column) -> Column:
@@ -63,7 +63,7 @@ def first_token(c: Column) -> Column:
 
 def parse_mdy_date(c: Column) -> Column:
     """A ``M/D/YYYY`` date (month and day with one or two digits), else null."""
-    return F.when(c.rlike(MDY_DATE), F.try_to_date(c, F.lit("M/d/yyyy")))
+    return F.when(c.rlike(MDY_DATE), F.try_to_date(c, "M/d/yyyy"))
 
 
 def year_month(d: Column) -> Column:
