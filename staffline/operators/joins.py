@@ -1,0 +1,17 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count is taken on the (small) side itself; above the bound the join is
+    left to Spark's shuffle strategies, where adaptive execution splits any
+    skewed partition."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
