@@ -284,17 +284,18 @@ k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY dist
       WHERE rn <= 10),
 a AS (SELECT rid, sum(t) AS tot, count(*) AS n FROM k GROUP BY rid),
 g AS (SELECT sum({target}) AS tot, count({target}) AS n FROM d)
-SELECT r.employee_no, COALESCE(a.tot, g.tot) AS tot, COALESCE(a.n, g.n) AS n
+SELECT r.employee_no, {", ".join("r." + f for f in FEATURES)},
+       COALESCE(a.tot, g.tot) AS tot, COALESCE(a.n, g.n) AS n
 FROM r LEFT JOIN a USING (rid), g"""
 
 
 BIRTH_YEAR_KNN_IMPUTE_SQL = f"""
-SELECT employee_no, CAST(round_even(CAST(tot AS DOUBLE) / n, 0) AS BIGINT) AS imputed_birth_year
+SELECT employee_no, {", ".join(FEATURES)}, CAST(round_even(CAST(tot AS DOUBLE) / n, 0) AS BIGINT) AS imputed_birth_year
 FROM ({_brute_force_knn_sql('birth_year')})
 """
 
 MARITAL_STATUS_KNN_IMPUTE_SQL = f"""
-SELECT employee_no, CAST(tot AS DOUBLE) / n AS marital_score,
+SELECT employee_no, {", ".join(FEATURES)}, CAST(tot AS DOUBLE) / n AS marital_score,
        CASE WHEN CAST(tot AS DOUBLE) / n > 0 THEN 'Married' ELSE 'Single' END AS marital_status
 FROM ({_brute_force_knn_sql('marital_code')})
 """
