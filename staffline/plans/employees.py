@@ -340,3 +340,28 @@ FROM (SELECT employee_no, {q.mdy_date_sql('date_resigned')} AS x FROM {RECONCILE
       WHERE status IS DISTINCT FROM 'Active')
 WHERE x IS NOT NULL GROUP BY year(x)
 """
+
+
+def reporting_chain_depth(employees: DataFrame) -> DataFrame:
+    from staffline.operators.hierarchy import reporting_chains
+    return reporting_chains(employees)
+
+
+def reporting_chain_depth_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reporting_chain_depth(_e(spark, base_dir))
+
+
+REPORTING_CHAIN_DEPTH_SQL = """
+WITH RECURSIVE links AS (SELECT employee_no AS node, min(reporting_emp_1) AS nxt FROM employees GROUP BY employee_no),
+walk(employee_no, cur, depth, top_manager, path) AS (
+  SELECT node, node, 0, CAST(NULL AS BIGINT), [node] FROM links
+  UNION ALL
+  SELECT w.employee_no, l.nxt, w.depth + 1, l.nxt, list_append(w.path, l.nxt)
+  FROM walk w JOIN links l ON l.node = w.cur
+  WHERE l.nxt IS NOT NULL AND NOT list_contains(w.path, l.nxt)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY employee_no ORDER BY depth DESC) AS rn
+                        FROM walk) WHERE rn = 1)
+SELECT last.employee_no, CAST(depth AS INTEGER) AS depth, top_manager,
+       COALESCE(list_contains(path, l.nxt), false) AS in_cycle
+FROM last LEFT JOIN links l ON l.node = last.cur
+"""
