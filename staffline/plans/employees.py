@@ -267,14 +267,15 @@ SELECT employee_no, gender_code, marital_code, year_joined, year_resigned, birth
 """
 
 
-def _brute_force_knn_sql(target: str) -> str:
+def _brute_force_knn_sql(target: str, source: str | None = None) -> str:
     """All receiver-donor pairs ranked; fine as a check on small tables."""
+    source = FEATURES_SQL if source is None else source
     others = [f for f in FEATURES if f != target]
     shared = " + ".join(f"(CASE WHEN r.{f} IS NOT NULL AND d.{f} IS NOT NULL THEN 1 ELSE 0 END)"
                         for f in others)
     sq = " + ".join(f"COALESCE((r.{f} - d.{f}) * (r.{f} - d.{f}), 0)" for f in others)
     return f"""
-WITH f AS (SELECT row_number() OVER () AS rid, * FROM {FEATURES_SQL}),
+WITH f AS (SELECT row_number() OVER () AS rid, * FROM {source}),
 r AS (SELECT * FROM f WHERE {target} IS NULL),
 d AS (SELECT * FROM f WHERE {target} IS NOT NULL),
 p AS (SELECT r.rid, r.employee_no, d.employee_no AS d_no, d.{target} AS t,
@@ -365,3 +366,32 @@ SELECT last.employee_no, CAST(depth AS INTEGER) AS depth, top_manager,
        COALESCE(list_contains(path, l.nxt), false) AS in_cycle
 FROM last LEFT JOIN links l ON l.node = last.cur
 """
+
+
+def knn_holdout_eval(rows: DataFrame, held_out: str = "held_out") -> DataFrame:
+    """How well nearest-neighbour imputation recovers known birth years.
+
+    ``rows`` are imputation-feature rows (see ``employee_impute_features``)
+    with a boolean column ``held_out`` marking rows whose known birth year is
+    hidden.  Hidden rows are imputed by the usual rules from every row that
+    still has a birth year; the result is one row with the number of hidden
+    rows, the mean absolute error and the share imputed exactly."""
+    others = [f for f in FEATURES if f != "birth_year"]
+    hidden_flag = F.coalesce(F.col(held_out), F.lit(False)) & F.col("birth_year").isNotNull()
+    masked = rows.withColumns({
+        "_true": F.when(hidden_flag, F.col("birth_year")),
+        "birth_year": F.when(hidden_flag, F.lit(None).cast("int")).otherwise(F.col("birth_year"))})
+    nb = neighbour_totals(masked.select("employee_no", *FEATURES), "birth_year", FEATURES,
+                          "employee_no", k=NEIGHBOURS)
+    answers = (nb.select(*others, half_even_whole(F.col("nb_total"), F.col("nb_n")).alias("_imputed"))
+               .dropDuplicates(others))
+    hidden = masked.where(F.col("_true").isNotNull())
+    cond = None
+    for f in others:
+        c = hidden[f].eqNullSafe(answers[f])
+        cond = c if cond is None else cond & c
+    scored = hidden.join(answers, cond, "left").select("_true", "_imputed")
+    err = F.abs(F.col("_imputed") - F.col("_true"))
+    return scored.agg(F.count(F.lit(1)).alias("held_out"),
+                      (F.sum(err).cast("double") / F.count(F.lit(1))).alias("mae"),
+                      (F.count_if(err == 0).cast("double") / F.count(F.lit(1))).alias("exact_share"))
