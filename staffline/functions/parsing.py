@@ -17,9 +17,14 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MDY_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
+# White space as Java regular expressions define it: blank, tab, newline,
+# vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_space(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind (blanks, tabs, newlines)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (blanks, tabs, line breaks)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_hours(c: Column) -> Column:
@@ -31,15 +36,21 @@ def parse_hours(c: Column) -> Column:
 
 def clock_seconds(c: Column) -> Column:
     """Seconds since midnight of a ``H:mm`` or ``H:mm:ss`` time of day; null if
-    the text is no such time (hour above 23, minute or second above 59)."""
-    h = F.regexp_extract(c, CLOCK, 1)
-    m = F.regexp_extract(c, CLOCK, 2)
-    s = F.regexp_extract(c, CLOCK, 4)
-    hi = h.try_cast("int")
-    mi = m.try_cast("int")
-    si = F.when(s == "", F.lit(0)).otherwise(s.try_cast("int"))
-    ok = c.rlike(CLOCK) & (hi <= 23) & (mi <= 59) & (si <= 59)
-    return F.when(ok, hi * 3600 + mi * 60 + si)
+    the text is no such time (hour above 23, minute or second above 59).
+
+    The shape is checked with plain string functions (the text minus its
+    digits must be ``:`` or ``::`` at the right places), which is several
+    times cheaper per row than a regular expression."""
+    p = F.instr(c, ":")
+    n = F.length(c)
+    shape = F.translate(c, "0123456789", "")
+    short = (shape == ":") & (n - p == 2)
+    full = (shape == "::") & (n - p == 5) & (c.substr(p + 3, F.lit(1)) == ":")
+    ok = (p >= 2) & (p <= 3) & (short | full)
+    h = c.substr(F.lit(1), p - 1).try_cast("int")
+    m = c.substr(p + 1, F.lit(2)).try_cast("int")
+    sec = F.when(full, c.substr(p + 4, F.lit(2)).try_cast("int")).otherwise(F.lit(0))
+    return F.when(ok & (h <= 23) & (m <= 59) & (sec <= 59), h * 3600 + m * 60 + sec)
 
 
 def signed_hours_between(later: Column, earlier: Column) -> Column:

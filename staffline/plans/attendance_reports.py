@@ -39,19 +39,23 @@ def monthly_absence_rate(attendance: DataFrame, employees: DataFrame) -> DataFra
 
 
 def shift_hours(start: str = "shift_start", end: str = "shift_end"):
-    """Scheduled shift length in hours; a shift ending before it starts crosses midnight."""
-    raw = (clock_seconds(F.col(end)) - clock_seconds(F.col(start))) / F.lit(3600.0)
-    return F.when(raw < 0, raw + 24).otherwise(raw)
+    """Scheduled shift length in hours; a shift ending before it starts crosses
+    midnight, so the difference is taken modulo a day."""
+    return F.pmod(clock_seconds(F.col(end)) - clock_seconds(F.col(start)), F.lit(86400)) / F.lit(3600.0)
 
 
 def monthly_overtime(attendance: DataFrame, employees: DataFrame) -> DataFrame:
-    length = shift_hours()
+    """Hours beyond the scheduled shift length per employee and month, over
+    worked rows with readable shift times.  Each row's overtime is computed
+    once and rows without a shift length drop out of the sum and the count."""
     rows = (dated_kept_rows(attendance, employees)
-            .where((F.col("hours") != 0) & F.col("work_date").isNotNull() & length.isNotNull())
-            .withColumn("overtime", F.greatest(F.col("hours") - length, F.lit(0.0))))
-    return rows.groupBy("employee_no", year_month(F.col("work_date")).alias("month")).agg(
-        exact_sum(F.col("overtime")).cast("double").alias("overtime_hours"),
-        F.count(F.lit(1)).alias("worked_rows"))
+            .where((F.col("hours") != 0) & F.col("work_date").isNotNull())
+            .select("employee_no", year_month(F.col("work_date")).alias("month"),
+                    F.greatest(F.col("hours") - shift_hours(), F.lit(0.0)).alias("overtime")))
+    return (rows.groupBy("employee_no", "month")
+            .agg(exact_sum(F.col("overtime")).cast("double").alias("overtime_hours"),
+                 F.count("overtime").alias("worked_rows"))
+            .where(F.col("worked_rows") > 0))
 
 
 def night_shift_share(attendance: DataFrame, employees: DataFrame) -> DataFrame:

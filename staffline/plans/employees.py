@@ -290,17 +290,22 @@ SELECT r.employee_no, {", ".join("r." + f for f in FEATURES)},
 FROM r LEFT JOIN a USING (rid), g"""
 
 
-BIRTH_YEAR_KNN_IMPUTE_SQL = f"""
+BIRTH_YEAR_KNN_ANSWERS_SQL = f"""
 SELECT employee_no, {", ".join(FEATURES)}, CAST(round_even(CAST(tot AS DOUBLE) / n, 0) AS BIGINT) AS imputed_birth_year
 FROM ({_brute_force_knn_sql('birth_year')})
 """
 
-MARITAL_STATUS_KNN_IMPUTE_SQL = f"""
+MARITAL_STATUS_KNN_ANSWERS_SQL = f"""
 SELECT employee_no, {", ".join(FEATURES)}, CAST(tot AS DOUBLE) / n AS marital_score,
        CASE WHEN CAST(tot AS DOUBLE) / n > 0 THEN 'Married' ELSE 'Single' END AS marital_status
 FROM ({_brute_force_knn_sql('marital_code')})
 """
 
+BIRTH_YEAR_KNN_IMPUTE_SQL = f"SELECT employee_no, imputed_birth_year FROM ({BIRTH_YEAR_KNN_ANSWERS_SQL})"
+
+MARITAL_STATUS_KNN_IMPUTE_SQL = (f"SELECT employee_no, marital_score, marital_status "
+                                 f"FROM ({MARITAL_STATUS_KNN_ANSWERS_SQL})")
+
 EMPLOYEES_DEDUPLICATED_SQL = "SELECT DISTINCT * FROM employees"
 
 _EMPLOYEE_COLUMNS = ", ".join(["employee_no", "employee_code", "name", "religion_id", "designation_id",

@@ -82,9 +82,9 @@ _CLEAN_SQL = f"""(SELECT f.employee_no, CASE WHEN gender = 'Male' THEN 'Mr'
        date_joined, date_resigned, inactive_date, status
   FROM {emp.FEATURES_SQL} f
   LEFT JOIN (SELECT DISTINCT {_FEATURE_LIST}, imputed_birth_year
-             FROM ({emp.BIRTH_YEAR_KNN_IMPUTE_SQL})) b ON {_ON_B}
+             FROM ({emp.BIRTH_YEAR_KNN_ANSWERS_SQL})) b ON {_ON_B}
   LEFT JOIN (SELECT DISTINCT {_FEATURE_LIST}, marital_status
-             FROM ({emp.MARITAL_STATUS_KNN_IMPUTE_SQL})) ms ON {_ON_M})"""
+             FROM ({emp.MARITAL_STATUS_KNN_ANSWERS_SQL})) ms ON {_ON_M})"""
 
 EMPLOYEE_PROFILE_SQL = f"""
 SELECT c.employee_no, title, gender, marital_status, year_of_birth, date_joined, date_resigned,
