@@ -38,18 +38,26 @@ def write_csv(df: DataFrame, path: str, decimals: int = 2) -> None:
      .option("nullValue", NA).csv(path))
 
 
+# Spark's CSV reader turns fields equal to its null token into nulls, and its
+# default token is the empty string; a NUL character never occurs in the files,
+# so with it as the token every field, empty ones included, stays text.
+NO_NULL_TOKEN = "\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a headered CSV folder with every field as text (``NA`` stays ``NA``)."""
+    """Read a headered CSV folder with every field as text: ``NA`` stays
+    ``NA`` and an empty field stays an empty string."""
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false")
-            .csv(path))
+            .option("nullValue", NO_NULL_TOKEN).csv(path))
 
 
 def read_table_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headered CSV export into a declared schema, matching columns by
-    header name; empty cells and ``NA`` become null, junk becomes null."""
-    names = [f.name for f in schema.fields]
-    raw = read_csv_text(spark, path, names)
+    header name (any order, extra columns ignored); empty cells and ``NA``
+    become null and text that does not fit the declared type becomes null."""
+    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
+           .option("nullValue", NO_NULL_TOKEN).csv(path))
     return raw.select(*[
-        F.when(F.col(f.name).isin("", NA), F.lit(None)).otherwise(F.col(f.name))
-        .try_cast(f.dataType).alias(f.name) for f in schema.fields])
+        F.when(F.col(f"`{f.name}`").isin("", NA), F.lit(None))
+        .otherwise(F.col(f"`{f.name}`")).try_cast(f.dataType).alias(f.name) for f in schema.fields])
