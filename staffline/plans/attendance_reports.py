@@ -9,32 +9,41 @@ from pyspark.sql import functions as F
 from staffline.functions.parsing import clock_seconds, parse_iso_date, year_month
 from staffline.functions.rounding import exact_sum
 from staffline.plans import sql_helpers as q
-from staffline.plans.attendance import attendance_summary, kept_rows
+from staffline.operators.keys import keep_known_employees
+from staffline.plans.attendance import attendance_summary, with_hours
 from staffline.sources.tables import Tables
 
 TOP_LATE = 20
 
 
-def dated_kept_rows(attendance: DataFrame, employees: DataFrame) -> DataFrame:
-    """Kept rows (known employee, 0 <= hours <= 24) with a parsed ``work_date``."""
-    return kept_rows(attendance, employees).withColumn(
-        "work_date", parse_iso_date(F.col("date")))
+def dated_valid_rows(attendance: DataFrame) -> DataFrame:
+    """Rows with readable hours in 0 to 24 and a parsed ``work_date``, before
+    the staff-master check.  The reports below group by employee first and
+    check the staff master on the groups, which is the same result with a join
+    of one row per employee group instead of one per record."""
+    return (with_hours(attendance).where(F.col("hours").between(0, 24))
+            .withColumn("work_date", parse_iso_date(F.col("date"))))
 
 
 def monthly_project_hours(attendance: DataFrame, employees: DataFrame) -> DataFrame:
-    worked = dated_kept_rows(attendance, employees).where(
+    worked = dated_valid_rows(attendance).where(
         (F.col("hours") != 0) & F.col("work_date").isNotNull())
-    return worked.groupBy(year_month(F.col("work_date")).alias("month"), "project_code").agg(
-        F.count(F.lit(1)).alias("worked_rows"),
-        exact_sum(F.col("hours")).cast("double").alias("total_hours"),
-        F.count_distinct("employee_no").alias("employees"))
+    per_person = worked.groupBy(year_month(F.col("work_date")).alias("month"), "project_code",
+                                "employee_no").agg(
+        F.count(F.lit(1)).alias("rows"), exact_sum(F.col("hours")).alias("hours"))
+    known = keep_known_employees(per_person, employees)
+    return known.groupBy("month", "project_code").agg(
+        F.sum("rows").alias("worked_rows"),
+        F.sum("hours").cast("double").alias("total_hours"),
+        F.count(F.lit(1)).alias("employees"))
 
 
 def monthly_absence_rate(attendance: DataFrame, employees: DataFrame) -> DataFrame:
-    rows = dated_kept_rows(attendance, employees).where(F.col("work_date").isNotNull())
-    return (rows.groupBy(year_month(F.col("work_date")).alias("month"))
-            .agg(F.count(F.lit(1)).alias("kept_rows"),
-                 F.count_if(F.col("hours") == 0).alias("absent_rows"))
+    rows = dated_valid_rows(attendance).where(F.col("work_date").isNotNull())
+    per_person = rows.groupBy("employee_no", year_month(F.col("work_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("hours") == 0).alias("absent"))
+    return (keep_known_employees(per_person, employees).groupBy("month")
+            .agg(F.sum("n").alias("kept_rows"), F.sum("absent").alias("absent_rows"))
             .withColumn("absence_rate", F.col("absent_rows") / F.col("kept_rows")))
 
 
@@ -48,22 +57,25 @@ def monthly_overtime(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     """Hours beyond the scheduled shift length per employee and month, over
     worked rows with readable shift times.  Each row's overtime is computed
     once and rows without a shift length drop out of the sum and the count."""
-    rows = (dated_kept_rows(attendance, employees)
+    rows = (dated_valid_rows(attendance)
             .where((F.col("hours") != 0) & F.col("work_date").isNotNull())
             .select("employee_no", year_month(F.col("work_date")).alias("month"),
                     F.greatest(F.col("hours") - shift_hours(), F.lit(0.0)).alias("overtime")))
-    return (rows.groupBy("employee_no", "month")
-            .agg(exact_sum(F.col("overtime")).cast("double").alias("overtime_hours"),
-                 F.count("overtime").alias("worked_rows"))
-            .where(F.col("worked_rows") > 0))
+    agg = (rows.groupBy("employee_no", "month")
+           .agg(exact_sum(F.col("overtime")).cast("double").alias("overtime_hours"),
+                F.count("overtime").alias("worked_rows"))
+           .where(F.col("worked_rows") > 0))
+    return keep_known_employees(agg, employees)
 
 
 def night_shift_share(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     night = F.coalesce(clock_seconds(F.col("shift_end")) < clock_seconds(F.col("shift_start")),
                        F.lit(False))
-    return (kept_rows(attendance, employees).groupBy("employee_no")
-            .agg(F.count(F.lit(1)).alias("kept_rows"), F.count_if(night).alias("night_rows"))
-            .withColumn("night_share", F.col("night_rows") / F.col("kept_rows")))
+    valid = with_hours(attendance).where(F.col("hours").between(0, 24))
+    agg = (valid.groupBy("employee_no")
+           .agg(F.count(F.lit(1)).alias("kept_rows"), F.count_if(night).alias("night_rows"))
+           .withColumn("night_share", F.col("night_rows") / F.col("kept_rows")))
+    return keep_known_employees(agg, employees)
 
 
 def absence_streaks(attendance: DataFrame, employees: DataFrame) -> DataFrame:
@@ -72,9 +84,9 @@ def absence_streaks(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     Absent days are first reduced to distinct (employee, day) pairs, so the
     window per employee holds at most one row per calendar day however many
     records a badge carries.  Consecutive days share ``day - rank``."""
-    days = (dated_kept_rows(attendance, employees)
-            .where((F.col("hours") == 0) & F.col("work_date").isNotNull())
-            .select("employee_no", "work_date").distinct())
+    days = keep_known_employees(
+        dated_valid_rows(attendance).where((F.col("hours") == 0) & F.col("work_date").isNotNull())
+        .select("employee_no", "work_date").distinct(), employees)
     w = Window.partitionBy("employee_no").orderBy("work_date")
     runs = (days.withColumn("_grp", F.date_sub("work_date", F.row_number().over(w)))
             .groupBy("employee_no", "_grp")

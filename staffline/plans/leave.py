@@ -16,7 +16,7 @@ from staffline.functions.rounding import exact_sum
 from staffline.operators.joins import broadcast_if_small
 from staffline.operators.keys import keep_known_employees
 from staffline.plans import sql_helpers as q
-from staffline.plans.attendance import kept_rows
+from staffline.plans.attendance import with_hours
 from staffline.sources.holidays import holiday_dates
 from staffline.sources.tables import Tables
 
@@ -84,7 +84,7 @@ def leave_attendance_conflicts(leaves: DataFrame, attendance: DataFrame,
     full = (leaves.where(F.col("leave_type") == "Full Day")
             .select("leave_id", "employee_no", leave_day(F.col("leave_date")).alias("leave_day"))
             .where(F.col("leave_day").isNotNull()).dropDuplicates(["leave_id"]))
-    worked = (kept_rows(attendance, employees).where(F.col("hours") != 0)
+    worked = (with_hours(attendance).where(F.col("hours").between(0, 24) & (F.col("hours") != 0))
               .withColumn("leave_day", parse_iso_date(F.col("date")))
               .groupBy("employee_no", "leave_day")
               .agg(exact_sum(F.col("hours")).cast("double").alias("worked_hours")))
@@ -94,13 +94,14 @@ def leave_attendance_conflicts(leaves: DataFrame, attendance: DataFrame,
 
 def work_on_holidays(attendance: DataFrame, employees: DataFrame, holidays: DataFrame) -> DataFrame:
     days = broadcast_if_small(holiday_dates(holidays).withColumnRenamed("holiday_date", "work_date"))
-    worked = (kept_rows(attendance, employees).where(F.col("hours") != 0)
+    worked = (with_hours(attendance).where(F.col("hours").between(0, 24) & (F.col("hours") != 0))
               .withColumn("work_date", parse_iso_date(F.col("date")))
               .join(days, "work_date", "left_semi"))
-    return worked.groupBy("employee_no").agg(
+    agg = worked.groupBy("employee_no").agg(
         F.count(F.lit(1)).alias("holiday_rows"),
         exact_sum(F.col("hours")).cast("double").alias("holiday_hours"),
         F.count_distinct("work_date").alias("holiday_days"))
+    return keep_known_employees(agg, employees)
 
 
 def _t(spark, base_dir):
