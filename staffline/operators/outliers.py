@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def iqr_fences(values: DataFrame, col: str, k: float = 3.0) -> DataFrame:
-    """One row: q1, q3, iqr and the fences ``k`` interquartile ranges beyond."""
-    qs = values.agg(F.percentile(F.col(col), F.array(F.lit(0.25), F.lit(0.75))).alias("qs"))
+def iqr_fences(values: DataFrame, col: str, k: float = 3.0, weight: str | None = None) -> DataFrame:
+    """One row: q1, q3, iqr and the fences ``k`` interquartile ranges beyond.
+    ``weight`` names a column of repeat counts when values come pre-counted."""
+    pct = F.array(F.lit(0.25), F.lit(0.75))
+    qs = values.agg((F.percentile(F.col(col), pct, F.col(weight)) if weight
+                     else F.percentile(F.col(col), pct)).alias("qs"))
     q1, q3 = F.col("qs")[0], F.col("qs")[1]
     return qs.select(
         q1.alias("q1"), q3.alias("q3"), (q3 - q1).alias("iqr"),

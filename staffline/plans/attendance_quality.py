@@ -22,13 +22,26 @@ def known_hours(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     return keep_known_employees(rows.where(F.col("hours").isNotNull()), employees)
 
 
+def known_hour_counts(attendance: DataFrame, employees: DataFrame) -> DataFrame:
+    """Readable hours of known employees' rows as (employee, hours, rows):
+    counted per employee and value first, so the staff-master join sees the
+    counts rather than the records."""
+    counts = (attendance.select("employee_no", parse_hours(F.col("hourly_time")).alias("hours"))
+              .where(F.col("hours").isNotNull())
+              .groupBy("employee_no", "hours").agg(F.count(F.lit(1)).alias("rows")))
+    return keep_known_employees(counts, employees)
+
+
 def hours_iqr_fences(attendance: DataFrame, employees: DataFrame, k: float = FENCE_K) -> DataFrame:
-    return iqr_fences(known_hours(attendance, employees), "hours", k)
+    return iqr_fences(known_hour_counts(attendance, employees), "hours", k, weight="rows")
 
 
 def hours_outlier_rows(attendance: DataFrame, employees: DataFrame, k: float = FENCE_K) -> DataFrame:
-    hours = known_hours(attendance, employees)
-    return outside_fences(hours, "hours", iqr_fences(hours, "hours", k)).select(
+    """Rows strictly outside the fences.  The fence test runs first, so only
+    the (few) outlying rows meet the staff master."""
+    fences = hours_iqr_fences(attendance, employees, k)
+    rows = attendance.select("id", "employee_no", parse_hours(F.col("hourly_time")).alias("hours"))
+    return keep_known_employees(outside_fences(rows, "hours", fences), employees).select(
         "id", "employee_no", "hours")
 
 
