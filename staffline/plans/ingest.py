@@ -56,9 +56,8 @@ def leaves_ingest(leaves: DataFrame, employees: DataFrame) -> DataFrame:
 
 def write_split(labelled: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Valid rows to a typed table, rejected rows (with reason) to a quarantine folder."""
-    labelled.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode(
-        "overwrite").parquet(valid_path)
-    labelled.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").partitionBy(
+    labelled.where(F.col("reject_reason").isNull()).drop("reject_reason").write.parquet(valid_path)
+    labelled.where(F.col("reject_reason").isNotNull()).write.partitionBy(
         "reject_reason").parquet(quarantine_path)
 
 

@@ -157,7 +157,7 @@ def salary_long_format(salary: DataFrame, pay_components: DataFrame) -> DataFram
 
 def write_clean_payslips(salary: DataFrame, employees: DataFrame, path: str) -> None:
     """Write the cleaned payslips as a Parquet table partitioned by pay month."""
-    clean_payslips(salary, employees).write.mode("overwrite").partitionBy("pay_month").parquet(path)
+    clean_payslips(salary, employees).write.partitionBy("pay_month").parquet(path)
 
 
 def _t(spark, base_dir):

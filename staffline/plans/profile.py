@@ -39,7 +39,7 @@ def employee_profile(employees: DataFrame, attendance: DataFrame, salary: DataFr
 
 def write_profile(profile: DataFrame, table_path: str, csv_path: str | None = None) -> None:
     """Write the profile as a Parquet table and, if asked, a CSV copy with NA for nulls."""
-    profile.write.mode("overwrite").parquet(table_path)
+    profile.write.parquet(table_path)
     if csv_path is not None:
         write_csv(profile.sparkSession.read.parquet(table_path), csv_path)
 

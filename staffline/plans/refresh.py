@@ -100,7 +100,7 @@ def apply_batch(table_path: str, batch_id: int, employees: DataFrame, attendance
         merged = figures(add_totals(_empty_totals(employees), new))
         keyed_table.write_batch(merged, table_path, 0)
         return
-    log = spark.read.parquet(table_path).where(F.col("batch_id") < batch_id)
+    log = keyed_table.read_log(spark, table_path).where(F.col("batch_id") < batch_id)
     stored = keyed_table.read_latest_from(log, ["employee_no"])
     touched = stored.join(new.select("employee_no"), "employee_no", "left_semi")
     totals = touched.select("employee_no", *[F.col(f"t_{c}").alias(c) for c in ATT_TOTALS + PAY_TOTALS])

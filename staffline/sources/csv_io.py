@@ -33,8 +33,8 @@ def as_csv_text(df: DataFrame, decimals: int = 2) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, decimals: int = 2) -> None:
-    """Write ``df`` as a headered CSV folder with ``NA`` for nulls."""
-    (as_csv_text(df, decimals).write.mode("overwrite").options(**CSV_OPTIONS)
+    """Write ``df`` as a headered CSV folder with ``NA`` for nulls (the folder must not exist)."""
+    (as_csv_text(df, decimals).write.options(**CSV_OPTIONS)
      .option("nullValue", NA).csv(path))
 
 
