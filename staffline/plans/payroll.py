@@ -304,3 +304,44 @@ SALARY_LONG_FORMAT_SQL = "SELECT payslip_id, employee_no, pay_month, p.category,
     " UNION ALL ".join(f"SELECT payslip_id, employee_no, pay_month, '{c}' AS column_name, "
                        f"CAST({c} AS DOUBLE) AS amount FROM salary" for c in AMOUNT_COLUMNS) + \
     ") l JOIN pay_components p USING (column_name)"
+
+
+def payslip_component_gaps(salary: DataFrame, pay_components: DataFrame) -> DataFrame:
+    """Payslips whose earning or deduction components do not add up to the
+    recorded total of their category.
+
+    The glossary decides which salary columns are components and which is the
+    category's total (its name begins with 'Total'), so a new pay column only
+    needs a glossary row.  Payslip copies count once; a missing component
+    counts as 0; a payslip with no recorded total for a category is skipped.
+    Sums are exact decimals."""
+    long = salary_long_format(distinct_payslips(salary), pay_components).where(
+        F.col("category").isin(0, 1))
+    is_total = F.col("component_name").startswith("Total")
+    amount = F.coalesce(F.col("amount"), F.lit(0.0)).cast("decimal(18,6)")
+    per_slip = long.groupBy("payslip_id", "employee_no", "pay_month", "category").agg(
+        F.sum(F.when(~is_total, amount)).alias("components"),
+        F.max(F.when(is_total, F.col("amount"))).cast("decimal(18,6)").alias("recorded"))
+    gap = F.col("recorded") - F.coalesce(F.col("components"), F.lit(0).cast("decimal(18,6)"))
+    return (per_slip.where(F.col("recorded").isNotNull() & (gap != 0))
+            .select("payslip_id", "employee_no", "pay_month", "category",
+                    F.coalesce(F.col("components"), F.lit(0)).cast("double").alias("components_total"),
+                    F.col("recorded").cast("double").alias("recorded_total"),
+                    gap.cast("double").alias("gap")))
+
+
+def payslip_component_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return payslip_component_gaps(t.salary, t.pay_components)
+
+
+PAYSLIP_COMPONENT_GAPS_SQL = f"""
+WITH l AS ({SALARY_LONG_FORMAT_SQL.replace('FROM salary', 'FROM (SELECT DISTINCT ON (payslip_id) * FROM salary)')}),
+g AS (SELECT payslip_id, employee_no, pay_month, category,
+             sum(CAST(COALESCE(amount, 0) AS DECIMAL(18,6))) FILTER (WHERE NOT starts_with(component_name, 'Total')) AS c,
+             CAST(max(amount) FILTER (WHERE starts_with(component_name, 'Total')) AS DECIMAL(18,6)) AS r
+      FROM l WHERE category IN (0, 1) GROUP BY ALL)
+SELECT payslip_id, employee_no, pay_month, category, CAST(COALESCE(c, 0) AS DOUBLE) AS components_total,
+       CAST(r AS DOUBLE) AS recorded_total, CAST(r - COALESCE(c, 0) AS DOUBLE) AS gap
+FROM g WHERE r IS NOT NULL AND r - COALESCE(c, 0) <> 0
+"""

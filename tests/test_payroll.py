@@ -16,6 +16,7 @@ CASES = [
     (pay.salary_by_designation_job, pay.SALARY_BY_DESIGNATION_SQL),
     (pay.pay_by_designation_gender_job, pay.PAY_BY_DESIGNATION_GENDER_SQL),
     (pay.salary_long_format_job, pay.SALARY_LONG_FORMAT_SQL),
+    (pay.payslip_component_gaps_job, pay.PAYSLIP_COMPONENT_GAPS_SQL),
 ]
 
 
