@@ -11,16 +11,19 @@ with no neighbour gets the mean over all donors.
 Comparing every receiver with every donor is quadratic, so the search runs on
 a grid instead, with equi-joins only:
 
-1. Donors with identical features are at identical distance from any
-   receiver, so per distinct feature vector only the k best (by id, target)
-   can ever be chosen; the rest are dropped before any join.
+1. Against a receiver, a donor shares exactly the features both have (a
+   subset ``sid``), and its distance depends only on its values on ``sid``.
+   So donors are projected onto every subset of their present features and,
+   per (donor feature mask, subset, projected values), only the k best by
+   (id, target) are kept; no other can ever be chosen.
 2. Receivers with identical features get identical answers, so they are
    reduced to distinct vectors and joined back at the end.
-3. Features are cut into cells of width ``W``.  A receiver probes its own and
-   the adjacent cells (for every subset of its present features), a donor
-   publishes its cells (for every subset of its present features), and the
-   two meet in an equi-join on the cell key.  Every donor within ``W`` on all
-   shared features is found.
+3. Features are cut into cells of width ``W``.  A donor projection is
+   published under (its feature mask, subset, cells on the subset).  A
+   receiver probes, for every subset of its present features, every donor
+   mask that shares exactly that subset with it, and its own and the adjacent
+   cells.  The equi-join on those keys yields exactly the pairs within ``W``
+   on every shared feature, and no pair that shares a different subset.
 4. A donor not found differs by more than ``W`` in some shared feature, so it
    is at least ``12/4 * (W + 1)^2`` away on the scaled distance used here.  A
    receiver whose k-th found neighbour is nearer than that is settled; the
@@ -63,28 +66,49 @@ def _has(sid: Column, j: int) -> Column:
     return sid.bitwiseAND(F.lit(1 << j)) > 0
 
 
+def _sid_array(m: int) -> Column:
+    return F.array(*[F.lit(sum(1 << j for j in s)) for s in _subsets(m)])
+
+
 def _probes(active: DataFrame, m: int, width: int) -> DataFrame:
-    """Cell keys a receiver looks up: for every subset ``sid`` of its present
-    features, its own and the adjacent cells on those features."""
-    sids = F.array(*[F.lit(sum(1 << j for j in s)) for s in _subsets(m)])
-    p = active.withColumn("sid", F.explode(sids)).where(
+    """Keys a receiver looks up.  For each subset ``sid`` of its present
+    features it can share exactly ``sid`` only with donors whose present
+    features are ``sid`` plus any the receiver lacks; for each such donor
+    mask it probes its own and the adjacent cells on ``sid``."""
+    full = (1 << m) - 1
+    p = active.withColumn("sid", F.explode(_sid_array(m))).where(
         F.col("sid").bitwiseAND(F.col("_mu")) == F.col("sid"))
+    p = p.withColumn("_x", F.explode(F.array(*[F.lit(x) for x in range(full + 1)]))).where(
+        F.col("_x").bitwiseAND(F.col("_mu")) == 0)
+    p = p.withColumn("_mv", F.col("sid").bitwiseOR(F.col("_x")))
     for j in range(m):
         p = p.withColumn(f"_o{j}", F.explode(
             F.when(_has(F.col("sid"), j), F.array(F.lit(-1), F.lit(0), F.lit(1)))
             .otherwise(F.array(F.lit(0)))))
-    return p.select(*[f"u{j}" for j in range(m)], "_mu", "sid", *[
+    return p.select(*[f"u{j}" for j in range(m)], "_mu", "_mv", "sid", *[
         F.when(_has(F.col("sid"), j), _cell(F.col(f"u{j}"), width) + F.col(f"_o{j}"))
         .otherwise(F.lit(0).cast("long")).alias(f"c{j}") for j in range(m)])
 
 
-def _published(donors: DataFrame, m: int, width: int) -> DataFrame:
-    """Cell keys a donor is found under: its cells on every subset of its present features."""
-    sids = F.array(*[F.lit(sum(1 << j for j in s)) for s in _subsets(m)])
-    p = donors.withColumn("sid", F.explode(sids)).where(
+def _donor_projections(dv: DataFrame, m: int, k: int) -> DataFrame:
+    """Donors projected onto every subset ``sid`` of their present features.
+
+    Against a receiver sharing exactly ``sid`` the distance depends only on
+    the projection, so per (donor mask, sid, projected values) only the k best
+    donors by (id, target) can be chosen; the rest are dropped once, before
+    any round."""
+    p = dv.withColumn("sid", F.explode(_sid_array(m))).where(
         F.col("sid").bitwiseAND(F.col("_mv")) == F.col("sid"))
-    return p.select("_d_id", "_d_t", *[f"v{j}" for j in range(m)], "_mv", "sid", *[
-        F.when(_has(F.col("sid"), j), _cell(F.col(f"v{j}"), width))
+    p = p.select("_d_id", "_d_t", "_mv", "sid", *[
+        F.when(_has(F.col("sid"), j), F.col(f"v{j}")).alias(f"w{j}") for j in range(m)])
+    best = Window.partitionBy("_mv", "sid", *[f"w{j}" for j in range(m)]).orderBy("_d_id", "_d_t")
+    return p.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k).drop("_r")
+
+
+def _published(proj: DataFrame, m: int, width: int) -> DataFrame:
+    """Keys a donor projection is found under: its cells on ``sid``."""
+    return proj.select("_d_id", "_d_t", "_mv", "sid", *[f"w{j}" for j in range(m)], *[
+        F.when(_has(F.col("sid"), j), _cell(F.col(f"w{j}"), width))
         .otherwise(F.lit(0).cast("long")).alias(f"c{j}") for j in range(m)])
 
 
@@ -128,18 +152,18 @@ def neighbour_totals(rows: DataFrame, target: str, features: list[str], id_col:
     span = int(max([s for s in spans if s is not None], default=0))
     widths = _widths(first_width, growth, span) if exact else [max(1, first_width)]
 
+    proj = _donor_projections(dv, m, k).checkpoint()
     settled = []
     active = rv
     for i, width in enumerate(widths):
         complete = exact and width >= span
         probes = _probes(active, m, width)
-        published = _published(dv, m, width)
-        keys = ["sid"] + [f"c{j}" for j in range(m)]
-        pairs = probes.join(published, keys).where(
-            F.col("sid") == F.col("_mu").bitwiseAND(F.col("_mv")))
+        published = _published(proj, m, width)
+        keys = ["_mv", "sid"] + [f"c{j}" for j in range(m)]
+        pairs = probes.join(published, keys)
         sq = reduce(lambda a, b: a + b, [
             F.when(F.col("sid").bitwiseAND(F.lit(1 << j)) > 0,
-                   (F.col(f"u{j}") - F.col(f"v{j}")) * (F.col(f"u{j}") - F.col(f"v{j}")))
+                   (F.col(f"u{j}") - F.col(f"w{j}")) * (F.col(f"u{j}") - F.col(f"w{j}")))
             .otherwise(F.lit(0).cast("long")) for j in range(m)])
         dist = sq * (F.lit(12) / F.bit_count("sid")).cast("long")
         nearest = Window.partitionBy(*ucols).orderBy("_dist", "_d_id", "_d_t")
