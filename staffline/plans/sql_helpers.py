@@ -1,4 +1,4 @@
-"""SQL text shared by the reference SQL of the jobs.
+"""SQL text shared by the DuckDB statements that state each job's result.
 
 Each job keeps a DuckDB statement beside its code that states its result
 independently of the Spark plan; tests run both and compare.  These helpers
@@ -70,10 +70,6 @@ def mdy_date_sql(col: str) -> str:
             f"THEN TRY_CAST(TRY_STRPTIME({col}, '%m/%d/%Y') AS DATE) END)")
 
 
-KNOWN_ATTENDANCE = ("(SELECT * FROM attendance WHERE employee_no IN "
-                    "(SELECT employee_no FROM employees))")
-
-
 def kept_attendance_sql() -> str:
     """Attendance rows of known employees with 0 <= hours <= 24, with ``hours``."""
     return (f"(SELECT * FROM (SELECT *, {hours_sql()} AS hours FROM attendance WHERE "

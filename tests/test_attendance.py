@@ -13,6 +13,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_sql_statement(spark, folder, job, sql):
     base = data_dir(folder)
     assert_same_rows(job(spark, base), duck(base), sql)

@@ -20,6 +20,19 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_sql_statement(spark, folder, job, sql):
     base = data_dir(folder)
     assert_same_rows(job(spark, base), duck(base), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approximate_imputation_agrees_with_exact(spark, folder):
+    e = emp.Tables(spark, data_dir(folder)).employees
+    exact = sorted((r.employee_no, r.imputed_birth_year) for r in emp.birth_year_knn_impute(e).collect())
+    approx = sorted((r.employee_no, r.imputed_birth_year)
+                    for r in emp.birth_year_knn_impute(e, exact=False).collect())
+    assert [k for k, _ in exact] == [k for k, _ in approx]
+    same = sum(a == b for (_, a), (_, b) in zip(exact, approx))
+    assert same >= 0.8 * len(exact)
+    rows = emp.approx_knn_impute_job(spark, data_dir(folder)).groupBy("target").count().collect()
+    assert {r.target for r in rows} == {"birth_year", "marital_status"}

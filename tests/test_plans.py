@@ -36,7 +36,7 @@ def test_salary_scan_reads_only_needed_columns(spark):
     assert "basic_salary" not in salary_scan and "pay_mode" not in salary_scan
 
 
-def test_library_never_pulls_rows_to_the_driver():
+def test_library_never_collects_rows():
     root = pathlib.Path(__file__).resolve().parents[1] / "staffline"
     for path in root.rglob("*.py"):
         text = path.read_text()
