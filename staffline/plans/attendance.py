@@ -71,16 +71,22 @@ def _summary_aggregates(rows: DataFrame) -> DataFrame:
     )
 
 
-def attendance_summary(attendance: DataFrame, employees: DataFrame) -> DataFrame:
+def attendance_summary(attendance: DataFrame, employees: DataFrame,
+                       keep_absent_only: bool = False) -> DataFrame:
     """Per employee with a worked row: mean hours, mean late and early-leave
     hours (exact means rounded half to even to two decimals), the sorted set of
     project codes (absent days included) and the number of absent days.
 
     Rows are aggregated first and matched to the staff master afterwards:
     filtering on the grouping key commutes with the grouping, and the join
-    then sees one row per employee instead of one per record."""
+    then sees one row per employee instead of one per record.
+
+    Employees who were only ever absent get no row, as the figures are means
+    over worked rows; ``keep_absent_only=True`` keeps them with null means."""
     valid = with_hours(attendance).where(F.col("hours").between(MIN_HOURS, MAX_HOURS))
-    agg = _summary_aggregates(valid).where(F.col("worked_rows") > 0)
+    agg = _summary_aggregates(valid)
+    if not keep_absent_only:
+        agg = agg.where(F.col("worked_rows") > 0)
     return keep_known_employees(agg, employees).select(
         "employee_no",
         rounded_mean(F.col("hours_total"), F.col("hours_n"), 2).alias("average_work_time"),

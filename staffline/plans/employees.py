@@ -59,16 +59,22 @@ def marital_status_knn_impute(employees: DataFrame, married_threshold: float = 0
 
 
 def clean_employees(employees: DataFrame, married_threshold: float = 0.0,
-                    exact: bool = True) -> DataFrame:
+                    exact: bool = True, dedupe: bool = False,
+                    title_from_marital_status: bool = False) -> DataFrame:
     """The cleaned staff master, one row per input row: identifying columns
     dropped, title repaired, status and exit dates reconciled, birth year and
     marital status filled by nearest-neighbour imputation.
 
     Known birth years and mapped marital statuses are kept; the imputed ones
     come from matching each row's own features, so repeated rows stay
-    repeated."""
+    repeated.  ``dedupe=True`` removes exact repeated rows first, and
+    ``title_from_marital_status=True`` applies the female title rules to the
+    marital status instead of the title field."""
+    if dedupe:
+        employees = employees.distinct()
+    basis = F.col("marital_status") if title_from_marital_status else None
     rows = impute_features(reconcile_exit(employees)).withColumn(
-        "title", normalize_title(F.col("gender"), F.col("title")))
+        "title", normalize_title(F.col("gender"), F.col("title"), basis))
     by = neighbour_totals(rows.select("employee_no", *FEATURES), "birth_year", FEATURES,
                           "employee_no", k=NEIGHBOURS, exact=exact)
     ms = neighbour_totals(rows.select("employee_no", *FEATURES), "marital_code", FEATURES,

@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from staffline.sources.tables import Tables
 
-PAY_FIELDS = ["basic_salary", "fixed_allowance", "overtime_pay", "total_earnings",
-              "epf_employee", "income_tax", "loan_recovery", "total_deduction"]
+from staffline.operators.columns import numeric_columns
+from staffline.sources.tables import SALARY_SCHEMA
+
+IDENTIFIERS = ("payslip_id", "employee_no")
+TARGET = "net_salary"
+# The numeric payslip fields, identifiers and the target left out.
+PAY_FIELDS = [f.name for f in SALARY_SCHEMA.fields
+              if f.name not in IDENTIFIERS + (TARGET,) and f.dataType.typeName() == "double"]
 
 
 def net_salary_feature_ranking(salary: DataFrame, num_trees: int = 20, max_depth: int = 5,
@@ -19,13 +25,14 @@ def net_salary_feature_ranking(salary: DataFrame, num_trees: int = 20, max_depth
     """One row per numeric pay field: its importance for predicting net pay
     (importances sum to 1) and its rank.  Payslips without a net pay are left
     out; a missing field counts as 0."""
-    rows = salary.where(F.col("net_salary").isNotNull()).select(
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in PAY_FIELDS], "net_salary")
-    data = VectorAssembler(inputCols=PAY_FIELDS, outputCol="features").transform(rows)
+    fields = numeric_columns(salary, IDENTIFIERS + (TARGET,))
+    rows = salary.where(F.col(TARGET).isNotNull()).select(
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in fields], TARGET)
+    data = VectorAssembler(inputCols=fields, outputCol="features").transform(rows)
     model = RandomForestRegressor(featuresCol="features", labelCol="net_salary", numTrees=num_trees,
                                   maxDepth=max_depth, seed=seed).fit(data)
     weights = model.featureImportances.toArray().tolist()
-    ranked = sorted(zip(PAY_FIELDS, weights), key=lambda fw: (-fw[1], fw[0]))
+    ranked = sorted(zip(fields, weights), key=lambda fw: (-fw[1], fw[0]))
     spark = salary.sparkSession
     return spark.createDataFrame(
         [(i + 1, f, float(w)) for i, (f, w) in enumerate(ranked)],

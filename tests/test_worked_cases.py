@@ -153,3 +153,23 @@ def test_imputation_matches_brute_force_on_repartitioned_input(spark):
     a = sorted(emp.birth_year_knn_impute(e).collect())
     b = sorted(emp.birth_year_knn_impute(e.repartition(7, "name")).collect())
     assert a == b
+
+
+def test_optional_switches(spark):
+    rows = [{"employee_no": 1, "gender": "Female", "title": "Mr", "marital_status": "Single",
+             "year_of_birth": "1980", "date_joined": "1/1/2010", "status": "Active"},
+            {"employee_no": 1, "gender": "Female", "title": "Mr", "marital_status": "Single",
+             "year_of_birth": "1980", "date_joined": "1/1/2010", "status": "Active"},
+            {"employee_no": 2, "gender": "Female", "title": "Miss", "marital_status": "Married",
+             "year_of_birth": "1981", "date_joined": "1/1/2011", "status": "Active"}]
+    df = _employees(spark, rows)
+    plain = emp.clean_employees(df)
+    assert plain.count() == 3
+    assert sorted(r.title for r in plain.collect()) == ["Miss", "Mr", "Mr"]
+    fixed = emp.clean_employees(df, dedupe=True, title_from_marital_status=True)
+    assert sorted((r.employee_no, r.title) for r in fixed.collect()) == [(1, "Miss"), (2, "Ms")]
+    att_rows = spark.createDataFrame(
+        [(1, 2, "2021-01-04", None, "A", "0", None, None, "08:00:00", "17:00:00")], ATTENDANCE_SCHEMA)
+    assert att.attendance_summary(att_rows, _staff(spark)).count() == 0
+    kept = att.attendance_summary(att_rows, _staff(spark), keep_absent_only=True).collect()
+    assert [(r.employee_no, r.absent_count, r.average_work_time) for r in kept] == [(2, 1, None)]
