@@ -26,17 +26,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
-    conds = [left[k].eqNullSafe(right[k]) for k in keys]
-    return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
-
-
 def exact_group_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float],
                             accuracy: int = 10000) -> DataFrame:
-    """Per group of ``keys`` (null keys form their own group): columns
-    ``p_0, p_1, ...`` holding the exact percentiles ``ps`` of ``value``."""
+    """Per group of ``keys`` (null keys form their own group): the number of
+    non-null values ``n`` and columns ``p_0, p_1, ...`` holding the exact
+    percentiles ``ps`` of ``value``."""
     eps = 1.0 / accuracy
     small = 4 * accuracy
+    out_keys = list(keys)
+    if not keys:
+        df, keys = df.withColumn("_all", F.lit(0)), ["_all"]
     v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, p in enumerate(ps):
@@ -45,46 +44,39 @@ def exact_group_percentiles(df: DataFrame, keys: list[str], value: str, ps: list
                     .cast("double").alias(f"_lo{i}"))
         aggs.append((F.percentile_approx("_v", hi_p, accuracy) if hi_p < 1 else F.lit(None))
                     .cast("double").alias(f"_hi{i}"))
-    stats = v.groupBy(*keys).agg(*aggs)
-    for i in range(len(ps)):
-        stats = stats.withColumns({
-            f"_lo{i}": F.when(F.col("_n") > small, F.col(f"_lo{i}")),
-            f"_hi{i}": F.when(F.col("_n") > small, F.col(f"_hi{i}")),
-        })
-    joined = v.join(stats.withColumnsRenamed({k: f"_k_{k}" for k in keys}),
-                    _null_safe_on(v, stats.withColumnsRenamed({k: f"_k_{k}" for k in keys}), [])
-                    if not keys else
-                    reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]))
-    per_p = []
-    for i, p in enumerate(ps):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        below = F.coalesce(F.col("_v") < lo, F.lit(False))
-        inside = (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))
-        per_p.append(joined.select(
-            *keys, "_n", F.lit(i).alias("_i"),
-            F.when(inside, F.col("_v")).alias("_w"), below.cast("long").alias("_below")))
-    tagged = reduce(DataFrame.unionByName, per_p)
-    below_counts = tagged.groupBy(*keys, "_i", "_n").agg(F.sum("_below").alias("_below"))
-    band = (tagged.where(F.col("_w").isNotNull())
-            .groupBy(*keys, "_i", "_w").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*keys, "_i").orderBy("_w").rowsBetween(Window.unboundedPreceding, 0)
-    band = band.withColumn("_cum", F.sum("_c").over(w))
-    ranked = band.join(below_counts,
-                       reduce(lambda a, b: a & b,
-                              [band[k].eqNullSafe(below_counts[k]) for k in keys]
-                              + [band["_i"] == below_counts["_i"]]))
-    ranked = ranked.select(*[band[k] for k in keys], band["_i"], "_w", "_c", "_cum",
-                           "_below", "_n")
+    stats = v.groupBy(*keys).agg(*aggs).withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    bands = F.array(*[F.struct(F.lit(i).alias("i"),
+                               F.when(F.col("_n") > small, F.col(f"_lo{i}")).alias("lo"),
+                               F.when(F.col("_n") > small, F.col(f"_hi{i}")).alias("hi"))
+                      for i in range(len(ps))])
+    on = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+    per_row = v.join(stats, on).select(*keys, "_n", "_v", F.explode(bands).alias("_b"))
+    lo, hi = F.col("_b.lo"), F.col("_b.hi")
+    below = F.coalesce(F.col("_v") < lo, F.lit(False))
+    inside = (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))
+    # One row per group, percentile and band value (null for values outside
+    # the band), with the rows below the band counted on the null row.
+    counted = (per_row.select(*keys, "_n", F.col("_b.i").alias("_i"),
+                              F.when(inside, F.col("_v")).alias("_w"),
+                              below.cast("long").alias("_below1"))
+               .groupBy(*keys, "_i", "_n", "_w")
+               .agg(F.count(F.lit(1)).alias("_c"), F.sum("_below1").alias("_b")))
+    group = Window.partitionBy(*keys, "_i")
+    ranked = (counted.withColumn("_below", F.sum("_b").over(group))
+              .where(F.col("_w").isNotNull())
+              .withColumn("_cum", F.sum("_c").over(
+                  group.orderBy("_w").rowsBetween(Window.unboundedPreceding, 0))))
     p_col = F.element_at(F.array(*[F.lit(float(p)) for p in ps]), F.col("_i") + 1)
     pos = p_col * (F.col("_n") - 1)
     r0 = F.floor(pos)
     r1 = F.least(r0 + 1, F.col("_n") - 1)
     first_rank = F.col("_below") + F.col("_cum") - F.col("_c")
     last_rank = F.col("_below") + F.col("_cum") - 1
-    picked = ranked.groupBy(*keys, "_i").agg(
+    picked = ranked.groupBy(*keys, "_i", "_n").agg(
         F.max(F.when((first_rank <= r0) & (r0 <= last_rank), F.col("_w"))).alias("_v0"),
         F.max(F.when((first_rank <= r1) & (r1 <= last_rank), F.col("_w"))).alias("_v1"),
         F.first(pos - r0).alias("_frac"))
     value_at = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_frac")
-    wide = picked.groupBy(*keys).pivot("_i", list(range(len(ps)))).agg(F.first(value_at))
-    return wide.withColumnsRenamed({str(i): f"p_{i}" for i in range(len(ps))})
+    wide = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, value_at)).alias(f"p_{i}")
+                                       for i in range(len(ps))], F.max("_n").alias("n"))
+    return wide.select(*out_keys, "n", *[f"p_{i}" for i in range(len(ps))])

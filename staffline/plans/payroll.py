@@ -127,9 +127,8 @@ def salary_by_designation(salary: DataFrame, employees: DataFrame) -> DataFrame:
     pairs = _salaried_employees(salary, employees, ["designation_id"]).withColumn(
         "average_salary", F.col("average_salary").cast("double"))
     pct = exact_group_percentiles(pairs, ["designation_id"], "average_salary", [0.5, 0.9])
-    counts = pairs.groupBy("designation_id").agg(F.count(F.lit(1)).alias("employees"))
-    return counts.join(pct, counts["designation_id"].eqNullSafe(pct["designation_id"])).select(
-        counts["designation_id"], "employees", F.col("p_0").alias("p50"), F.col("p_1").alias("p90"))
+    return pct.select("designation_id", F.col("n").alias("employees"),
+                      F.col("p_0").alias("p50"), F.col("p_1").alias("p90"))
 
 
 def pay_by_designation_gender(salary: DataFrame, employees: DataFrame) -> DataFrame:

@@ -28,3 +28,9 @@ def test_tiny_groups(spark):
     assert got[1] == (3.0, 3.0)
     assert got[2] == pytest.approx((3.0, 4.6))
     assert 3 not in got
+
+
+def test_without_group_keys(spark):
+    df = spark.range(1001).select((F.col("id") * 3 % 1001).cast("double").alias("v"))
+    row = exact_group_percentiles(df, [], "v", [0.25, 0.75], accuracy=50).first()
+    assert (row.n, row.p_0, row.p_1) == (1001, 250.0, 750.0)
