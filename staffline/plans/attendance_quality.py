@@ -97,11 +97,13 @@ def late_arriving_attendance(attendance: DataFrame, lag_days: int = 3,
     Instead ids are cut into blocks of ``block_width`` consecutive ids: the
     maximum date of every earlier block comes from a small table of one row
     per block, and the running maximum inside a block is a window partitioned
-    by block."""
+    by block.  The rows are hash-partitioned by block once; the repeat
+    removal, the block maxima and the in-block window all reuse it."""
     rows = (attendance.select("id", "employee_no", parse_iso_date(F.col("date")).alias("work_date"))
             .where(F.col("work_date").isNotNull())
-            .dropDuplicates(["id"])
-            .withColumn("block", F.floor(F.col("id") / F.lit(block_width))))
+            .withColumn("block", F.floor(F.col("id") / F.lit(block_width)))
+            .repartition("block")
+            .dropDuplicates(["block", "id"]))
     block_max = rows.groupBy("block").agg(F.max("work_date").alias("block_max"))
     earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before_block = block_max.select(
