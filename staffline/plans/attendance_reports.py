@@ -197,3 +197,66 @@ def _punctuality_sql() -> str:
 
 
 PUNCTUALITY_TOP_LATE_SQL = _punctuality_sql()
+
+
+def attendance_by_shift(attendance: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per shift pattern (start and end as keyed): kept rows, absent rows,
+    worked rows, and exact mean hours, late-arrival and early-leave hours over
+    worked rows, rounded half to even to two decimals; for comparing
+    punctuality across shifts.
+
+    Rows are summed per employee and shift first; the staff-master check runs
+    on those sums."""
+    from staffline.functions.rounding import rounded_mean
+    from staffline.plans.attendance import with_punctuality
+    valid = with_hours(attendance).where(F.col("hours").between(0, 24))
+    worked = F.col("hours") != 0
+    rows = with_punctuality(valid)
+    per_person = rows.groupBy("employee_no", "shift_start", "shift_end").agg(
+        F.count(F.lit(1)).alias("kept"), F.count_if(F.col("hours") == 0).alias("absent"),
+        F.count_if(worked).alias("worked"),
+        exact_sum(F.when(worked, F.col("hours"))).alias("h"), F.count(F.when(worked, F.col("hours"))).alias("hn"),
+        exact_sum(F.when(worked, F.col("late_hours"))).alias("l"),
+        F.count(F.when(worked, F.col("late_hours"))).alias("ln"),
+        exact_sum(F.when(worked, F.col("leave_early_hours"))).alias("e"),
+        F.count(F.when(worked, F.col("leave_early_hours"))).alias("en"))
+    shifts = keep_known_employees(per_person, employees).groupBy("shift_start", "shift_end").agg(
+        *[F.sum(c).alias(c) for c in ["kept", "absent", "worked", "h", "hn", "l", "ln", "e", "en"]])
+    return shifts.select(
+        "shift_start", "shift_end", F.col("kept").alias("kept_rows"), F.col("absent").alias("absent_rows"),
+        F.col("worked").alias("worked_rows"),
+        rounded_mean(F.col("h"), F.col("hn"), 2).alias("mean_hours"),
+        rounded_mean(F.col("l"), F.col("ln"), 2).alias("mean_late_hours"),
+        rounded_mean(F.col("e"), F.col("en"), 2).alias("mean_leave_early_hours"))
+
+
+def attendance_by_shift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return attendance_by_shift(t.attendance, t.employees)
+
+
+def _by_shift_sql() -> str:
+    late = q.hours_between_sql("in_time", "shift_start")
+    early = q.hours_between_sql("shift_end", "out_time")
+    return f"""
+WITH r AS (SELECT shift_start, shift_end, hours,
+                  CASE WHEN hours <> 0 THEN {late} END AS late,
+                  CASE WHEN hours <> 0 THEN {early} END AS early
+           FROM {q.kept_attendance_sql()}),
+g AS (SELECT shift_start, shift_end, count(*) AS kept_rows,
+             count(*) FILTER (WHERE hours = 0) AS absent_rows,
+             count(*) FILTER (WHERE hours <> 0) AS worked_rows,
+             sum({q.units_sql('hours')}) FILTER (WHERE hours <> 0) AS h_t,
+             count(hours) FILTER (WHERE hours <> 0) AS h_n,
+             sum({q.units_sql('late')}) AS l_t, count(late) AS l_n,
+             sum({q.units_sql('early')}) AS e_t, count(early) AS e_n
+      FROM r GROUP BY shift_start, shift_end)
+SELECT shift_start, shift_end, kept_rows, absent_rows, worked_rows,
+       {q.round_mean_sql('h_t', 'h_n', 2)} AS mean_hours,
+       {q.round_mean_sql('l_t', 'l_n', 2)} AS mean_late_hours,
+       {q.round_mean_sql('e_t', 'e_n', 2)} AS mean_leave_early_hours
+FROM g
+"""
+
+
+ATTENDANCE_BY_SHIFT_SQL = _by_shift_sql()

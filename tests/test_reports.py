@@ -14,6 +14,7 @@ CASES = [
     (ar.punctuality_top_late_job, ar.PUNCTUALITY_TOP_LATE_SQL),
     (emp.reporting_chain_depth_job, emp.REPORTING_CHAIN_DEPTH_SQL),
     (fq.data_quality_report_job, fq.DATA_QUALITY_REPORT_SQL),
+    (ar.attendance_by_shift_job, ar.ATTENDANCE_BY_SHIFT_SQL),
 ]
 
 
