@@ -5,7 +5,6 @@ average pay; optionally the leave counts too.  This is the main output."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staffline.plans import attendance as att
 from staffline.plans import employees as emp

@@ -1,6 +1,5 @@
 """Hand-worked cases on small rows built here, odd ones included."""
 
-from pyspark.sql import functions as F
 
 from staffline.plans import attendance as att
 from staffline.plans import employees as emp
