@@ -172,3 +172,15 @@ def test_optional_switches(spark):
     assert att.attendance_summary(att_rows, _staff(spark)).count() == 0
     kept = att.attendance_summary(att_rows, _staff(spark), keep_absent_only=True).collect()
     assert [(r.employee_no, r.absent_count, r.average_work_time) for r in kept] == [(2, 1, None)]
+
+
+def test_reporting_chains(spark):
+    # 1 -> 2 -> 3 -> 2 loops; 4 -> 5 and 5 is not on the staff master;
+    # 6 has two rows with different managers (the smaller, 1, counts); 7 has none.
+    links = [(1, 2), (2, 3), (3, 2), (4, 5), (6, 9), (6, 1), (7, None)]
+    df = _employees(spark, [{"employee_no": e, "reporting_emp_1": m, "employee_code": "E",
+                             "name": "x", "designation_id": 1} for e, m in links])
+    got = {r.employee_no: (r.depth, r.top_manager, r.in_cycle)
+           for r in emp.reporting_chain_depth(df).collect()}
+    assert got == {1: (2, 3, True), 2: (1, 3, True), 3: (1, 2, True), 4: (1, 5, False),
+                   6: (3, 3, True), 7: (0, None, False)}
