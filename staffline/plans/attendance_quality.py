@@ -4,12 +4,13 @@ back-filled records, and double clocking."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.functions.parsing import parse_hours, parse_iso_date
 from staffline.operators.keys import keep_known_employees, keys_without_rows, orphan_key_counts
 from staffline.operators.outliers import iqr_fences, outside_fences
+from staffline.operators.running import max_before
 from staffline.plans import sql_helpers as q
 from staffline.sources.tables import Tables
 
@@ -93,25 +94,13 @@ def late_arriving_attendance(attendance: DataFrame, lag_days: int = 3,
     """Records whose work date lies more than ``lag_days`` before the latest
     work date of any record with a smaller id (the load-order high-water mark).
 
-    A running maximum over the whole table in id order would run in one task.
-    Instead ids are cut into blocks of ``block_width`` consecutive ids: the
-    maximum date of every earlier block comes from a small table of one row
-    per block, and the running maximum inside a block is a window partitioned
-    by block.  The rows are hash-partitioned by block once; the repeat
-    removal, the block maxima and the in-block window all reuse it."""
+    Copies of an id are identical, so ids are made unique first; the running
+    maximum in id order comes from ``max_before``, which never sorts the
+    whole table in one task."""
     rows = (attendance.select("id", "employee_no", parse_iso_date(F.col("date")).alias("work_date"))
             .where(F.col("work_date").isNotNull())
-            .withColumn("block", F.floor(F.col("id") / F.lit(block_width)))
-            .repartition("block")
-            .dropDuplicates(["block", "id"]))
-    block_max = rows.groupBy("block").agg(F.max("work_date").alias("block_max"))
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before_block = block_max.select(
-        "block", F.max("block_max").over(earlier_blocks).alias("before_block"))
-    inside = Window.partitionBy("block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    with_inside = rows.withColumn("inside_block", F.max("work_date").over(inside))
-    high = with_inside.join(before_block, "block", "left").withColumn(
-        "high_water", F.greatest("before_block", "inside_block"))
+            .dropDuplicates(["id"]))
+    high = max_before(rows, "id", "work_date", "high_water", block_width)
     lag = F.datediff("high_water", "work_date")
     return (high.where(lag > lag_days)
             .select("id", "employee_no", "work_date", lag.cast("int").alias("lag_days")))

@@ -28,3 +28,16 @@ def test_late_arrivals_do_not_depend_on_block_width(spark):
     wide = aq.late_arriving_attendance(t.attendance, block_width=1 << 40)
     narrow = aq.late_arriving_attendance(t.attendance, block_width=97)
     assert sorted(wide.collect()) == sorted(narrow.collect())
+
+
+def test_max_before_matches_a_plain_running_maximum(spark):
+    from pyspark.sql import functions as F
+    from staffline.operators.running import max_before
+    df = spark.range(5000).select((F.col("id") * 37 % 5003).alias("k"),
+                                  ((F.col("id") * 7919) % 1000).alias("v"))
+    got = {r.k: r.m for r in max_before(df, "k", "v", "m", width=7).collect()}
+    rows = sorted((r.k, r.v) for r in df.collect())
+    best = None
+    for k, v in rows:
+        assert got[k] == best
+        best = v if best is None else max(best, v)
