@@ -71,6 +71,23 @@ def _summary_aggregates(rows: DataFrame) -> DataFrame:
     )
 
 
+def attendance_figures(attendance: DataFrame, keep_absent_only: bool = False) -> DataFrame:
+    """The summary figures for every employee number in ``attendance``, known
+    to the staff master or not (see ``attendance_summary``)."""
+    valid = with_hours(attendance).where(F.col("hours").between(MIN_HOURS, MAX_HOURS))
+    agg = _summary_aggregates(valid)
+    if not keep_absent_only:
+        agg = agg.where(F.col("worked_rows") > 0)
+    return agg.select(
+        "employee_no",
+        rounded_mean(F.col("hours_total"), F.col("hours_n"), 2).alias("average_work_time"),
+        rounded_mean(F.col("late_total"), F.col("late_n"), 2).alias("average_late_hours"),
+        rounded_mean(F.col("early_total"), F.col("early_n"), 2).alias("average_leave_early_hours"),
+        "project_codes",
+        F.col("absent_count").cast("long").alias("absent_count"),
+    )
+
+
 def attendance_summary(attendance: DataFrame, employees: DataFrame,
                        keep_absent_only: bool = False) -> DataFrame:
     """Per employee with a worked row: mean hours, mean late and early-leave
@@ -83,18 +100,7 @@ def attendance_summary(attendance: DataFrame, employees: DataFrame,
 
     Employees who were only ever absent get no row, as the figures are means
     over worked rows; ``keep_absent_only=True`` keeps them with null means."""
-    valid = with_hours(attendance).where(F.col("hours").between(MIN_HOURS, MAX_HOURS))
-    agg = _summary_aggregates(valid)
-    if not keep_absent_only:
-        agg = agg.where(F.col("worked_rows") > 0)
-    return keep_known_employees(agg, employees).select(
-        "employee_no",
-        rounded_mean(F.col("hours_total"), F.col("hours_n"), 2).alias("average_work_time"),
-        rounded_mean(F.col("late_total"), F.col("late_n"), 2).alias("average_late_hours"),
-        rounded_mean(F.col("early_total"), F.col("early_n"), 2).alias("average_leave_early_hours"),
-        "project_codes",
-        F.col("absent_count").cast("long").alias("absent_count"),
-    )
+    return keep_known_employees(attendance_figures(attendance, keep_absent_only), employees)
 
 
 def employee_project_sets(attendance: DataFrame, employees: DataFrame) -> DataFrame:

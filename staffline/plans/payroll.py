@@ -57,14 +57,20 @@ def clean_payslips(salary: DataFrame, employees: DataFrame) -> DataFrame:
         "payslip_id", "employee_no", "pay_month", "net_salary")
 
 
+def salary_figures(salary: DataFrame) -> DataFrame:
+    """Average pay for every employee number in ``salary``, known to the staff
+    master or not (see ``salary_summary``)."""
+    agg = repaired_payslips(salary).groupBy("employee_no").agg(
+        exact_sum(F.col("net_salary")).alias("net_total"), F.count("net_salary").alias("n"))
+    return agg.select("employee_no",
+                      truncated_mean(F.col("net_total"), F.col("n")).alias("average_salary"))
+
+
 def salary_summary(salary: DataFrame, employees: DataFrame) -> DataFrame:
     """Per employee with a remaining payslip: the exact mean net pay truncated
     toward zero.  Payslips are summed per employee first; the staff-master
     check then runs on one row per employee."""
-    agg = repaired_payslips(salary).groupBy("employee_no").agg(
-        exact_sum(F.col("net_salary")).alias("net_total"), F.count("net_salary").alias("n"))
-    return keep_known_employees(agg, employees).select(
-        "employee_no", truncated_mean(F.col("net_total"), F.col("n")).alias("average_salary"))
+    return keep_known_employees(salary_figures(salary), employees)
 
 
 def employees_without_payslip(employees: DataFrame, salary: DataFrame) -> DataFrame:

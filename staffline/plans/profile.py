@@ -23,12 +23,14 @@ LEAVE_COLUMNS = ["half_day_count", "full_day_count", "anual_count", "casual_coun
 
 def employee_profile(employees: DataFrame, attendance: DataFrame, salary: DataFrame,
                      leaves: DataFrame | None = None, married_threshold: float = 0.0) -> DataFrame:
-    """Cleaned employees left-joined with the attendance and salary summaries
-    (and the leave summary when ``leaves`` is given).  Each summary has one row
-    per employee, so no join multiplies rows and every employee row stays."""
+    """Cleaned employees left-joined with the attendance and salary figures
+    (and the leave summary when ``leaves`` is given).  Each has one row per
+    employee number, so no join multiplies rows and every employee row stays;
+    figures of numbers missing from the staff master find no row to join,
+    which drops orphaned records without a separate staff-master join."""
     people = emp.clean_employees(employees, married_threshold)
-    out = (people.join(att.attendance_summary(attendance, employees), "employee_no", "left")
-           .join(pay.salary_summary(salary, employees), "employee_no", "left"))
+    out = (people.join(att.attendance_figures(attendance), "employee_no", "left")
+           .join(pay.salary_figures(salary), "employee_no", "left"))
     cols = list(PROFILE_COLUMNS)
     if leaves is not None:
         out = out.join(lv.leave_summary(leaves, employees), "employee_no", "left")
