@@ -37,18 +37,26 @@ def leave_notice_days(leaves: DataFrame, employees: DataFrame,
                        in_window.alias("in_window"))
 
 
-def leave_summary(leaves: DataFrame, employees: DataFrame, min_days: int = MIN_NOTICE,
-                  max_days: int = MAX_NOTICE, half_day: str = "Half Day", full_day: str = "Full Day",
+def leave_figures(leaves: DataFrame, min_days: int = MIN_NOTICE, max_days: int = MAX_NOTICE,
+                  half_day: str = "Half Day", full_day: str = "Full Day",
                   annual: str = "Anual", casual: str = "Casual") -> DataFrame:
-    """Per employee with a counted request: exact-text counts of half-day,
-    full-day, annual (keyed as 'Anual') and casual leave."""
+    """Leave counts for every employee number in ``leaves``, known to the
+    staff master or not (see ``leave_summary``)."""
     counted = with_notice(leaves).where(F.col("days_between").between(min_days, max_days))
-    agg = counted.groupBy("employee_no").agg(
+    return counted.groupBy("employee_no").agg(
         F.count_if(F.col("leave_type") == half_day).alias("half_day_count"),
         F.count_if(F.col("leave_type") == full_day).alias("full_day_count"),
         F.count_if(F.col("apply_type") == annual).alias("anual_count"),
         F.count_if(F.col("apply_type") == casual).alias("casual_count"))
-    return keep_known_employees(agg, employees)
+
+
+def leave_summary(leaves: DataFrame, employees: DataFrame, min_days: int = MIN_NOTICE,
+                  max_days: int = MAX_NOTICE, half_day: str = "Half Day", full_day: str = "Full Day",
+                  annual: str = "Anual", casual: str = "Casual") -> DataFrame:
+    """Per employee with a counted request: exact-text counts of half-day,
+    full-day, annual (keyed as 'Anual') and casual leave."""
+    return keep_known_employees(
+        leave_figures(leaves, min_days, max_days, half_day, full_day, annual, casual), employees)
 
 
 def leave_reason_flags(leaves: DataFrame, employees: DataFrame,

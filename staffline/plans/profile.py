@@ -33,7 +33,7 @@ def employee_profile(employees: DataFrame, attendance: DataFrame, salary: DataFr
            .join(pay.salary_figures(salary), "employee_no", "left"))
     cols = list(PROFILE_COLUMNS)
     if leaves is not None:
-        out = out.join(lv.leave_summary(leaves, employees), "employee_no", "left")
+        out = out.join(lv.leave_figures(leaves), "employee_no", "left")
         cols += LEAVE_COLUMNS
     return out.select(*cols)
 
