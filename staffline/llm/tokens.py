@@ -16,8 +16,8 @@ import re
 import pyarrow as pa
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-#: Remembered words per Python worker; the memory starts afresh beyond it.
-MEMORY_WORDS = 400_000
+#: Remembered words per Python worker; later words are encoded each time.
+MEMORY_WORDS = 1_000_000
 
 # Letters of one case and script block, then plain punctuation: the vocabulary's
 # own word pattern always splits between the two.
@@ -53,15 +53,14 @@ class WordEncoder(dict):
         else:
             ids = array.array("I", [t.id for t in self.model.tokenize(
                 chunk.translate(self.spelling))]).tobytes()
-        self[chunk] = ids
+        if len(self) < MEMORY_WORDS:
+            self[chunk] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; a null text has none."""
         if not text:
             return b""
-        if len(self) > MEMORY_WORDS:
-            self.clear()
         if "<|" not in text:  # a special token counts only as written
             try:
                 text.encode("latin-1")
