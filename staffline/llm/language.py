@@ -155,7 +155,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """``docs`` whose text is recognisably in one of the learned languages."""
+    """``docs`` whose text is recognisably in one of the learned languages; a
+    document without ``doc_id`` can't be told apart and is left out."""
     good = predict_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
     return docs.join(good.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
 

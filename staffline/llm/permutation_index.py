@@ -41,6 +41,13 @@ def _nearest_pivots(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(x @ pivots.T), axis=1, kind="stable")[:, :PREFIX]
 
 
+def _same_length(x: np.ndarray, longest: float) -> np.ndarray:
+    """``x`` with one more component that gives every vector the length
+    ``longest``: the nearest to a query are then those with the largest product."""
+    rest = np.sqrt(np.maximum(longest ** 2 - (x ** 2).sum(axis=1, keepdims=True), 0))
+    return np.hstack([x, rest]) / longest
+
+
 def _rows(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Ids in order and their vectors; of rows with one id, one counts."""
     frame = frame.drop_duplicates("vec_id").sort_values("vec_id")
@@ -55,14 +62,15 @@ def build_index(vectors: DataFrame) -> tuple[DataFrame, DataFrame, np.ndarray]:
     total = vectors.count()
     blocks = max(1, math.ceil(total / BLOCK_ROWS))
     blocked = stored(vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), "vector_blocks")
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v))
+    longest = blocked.agg(F.max(norm)).first()[0] or 1.0
     sample = (blocked.where(hash_fraction(F.col("vec_id"), F.lit("pivot")) <= 4 * PIVOTS / max(total, 1))
               .orderBy(F.xxhash64("vec_id", F.lit("order"))).limit(PIVOTS).collect())
-    pivots = np.array([r["embedding"] for r in sample]).reshape(len(sample), -1)
-    pivots /= np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-300)
+    pivots = _same_length(np.array([r["embedding"] for r in sample]), longest) if sample else np.zeros((0, 1))
 
     def post(frame: pd.DataFrame) -> pd.DataFrame:
         ids, x = _rows(frame)
-        nearest = _nearest_pivots(x, pivots)
+        nearest = _nearest_pivots(_same_length(x, longest), pivots)
         order = np.argsort(nearest.ravel(), kind="stable")
         row, place = np.divmod(order, nearest.shape[1])
         used, first = np.unique(nearest.ravel()[order], return_index=True)
@@ -75,15 +83,19 @@ def build_index(vectors: DataFrame) -> tuple[DataFrame, DataFrame, np.ndarray]:
 
 def _searcher(query_ids: np.ndarray, q: np.ndarray, pivots: np.ndarray, k: int):
     """Answers the queries from one block: its inverted files and its vectors."""
-    query_pivots = _nearest_pivots(q, pivots)
+    query_pivots = _nearest_pivots(np.hstack([q, np.zeros((len(q), 1))]), pivots)
 
     def search(lists: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         ids, x = _rows(members)
         depth = query_pivots.shape[1]
         listed = {p: (np.searchsorted(ids, v), depth - np.asarray(at))
                   for p, v, at in zip(lists["pivot"], lists["vec_ids"], lists["places"])}
-        many = min(len(ids), max(LEAST_CANDIDATES, math.ceil(CANDIDATE_SHARE * len(ids))) + 1)
-        late = np.arange(len(ids))
+        # Equal vectors are one candidate; the first of them stand for all.
+        _, first, group = np.unique(x, axis=0, return_index=True, return_inverse=True)
+        by_group = np.argsort(group, kind="stable")
+        leading = np.empty(len(ids), bool)
+        leading[by_group] = np.arange(len(ids)) - np.searchsorted(group[by_group], group[by_group]) <= k
+        many = min(len(first), max(LEAST_CANDIDATES, math.ceil(CANDIDATE_SHARE * len(first))) + 1)
         out = []
         for query_id, vector, near in zip(query_ids, q, query_pivots):
             # A shared pivot lowers the footrule distance by twice what is
@@ -93,10 +105,10 @@ def _searcher(query_ids: np.ndarray, q: np.ndarray, pivots: np.ndarray, k: int):
                 if pivot in listed:
                     rows, rest = listed[pivot]
                     closeness[rows] += np.minimum(rest, depth - place)
-            order = late - closeness * len(ids)
-            near_rows = np.sort(np.argpartition(order, many - 1)[:many])
-            near_rows = near_rows[ids[near_rows] != query_id]
-            score = x[near_rows] @ vector
+            near_groups = np.zeros(len(first), bool)
+            near_groups[np.argpartition(first - closeness[first] * len(ids), many - 1)[:many]] = True
+            near_rows = np.flatnonzero(near_groups[group] & leading & (ids != query_id))
+            score = (x[near_rows] * vector).sum(axis=1)  # equal vectors score equal to the last bit
             best = np.argsort(-score, kind="stable")[:k]
             out.append((np.full(len(best), query_id), ids[near_rows[best]], score[best]))
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))

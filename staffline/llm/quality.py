@@ -156,7 +156,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def keep_good(docs: DataFrame, model: Trees, least: float = THRESHOLD) -> DataFrame:
-    """``docs`` that score at least ``least``."""
+    """``docs`` that score at least ``least``; a document without ``doc_id`` can't
+    be told apart and is left out."""
     good = score_quality(docs, model).where(F.col("score") >= least).select("doc_id").distinct()
     return docs.join(good, "doc_id", "left_semi").select(docs.columns)
 

@@ -119,7 +119,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
+    """``docs`` with one document of each near-duplicate group, the one with
+    the smallest id; a document without ``doc_id`` is left out."""
     first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 

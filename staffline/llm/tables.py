@@ -45,7 +45,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
              .groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label")))
     sizes = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    keep = F.lit(0.0)
+    keep = F.lit(None).cast("double")
     for value, n in sizes.items():
         keep = F.when(F.col("label") == value, min(1.0, per_class / n)).otherwise(keep)
     picked = known.withColumn("keep", keep).where(hash_fraction(F.col("doc_id")) < F.col("keep"))
