@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-# A time of day as H:mm or H:mm:ss (hour with one or two digits).
-CLOCK = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MDY_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
@@ -56,9 +54,8 @@ def clock_seconds(c: Column) -> Column:
 def signed_hours_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` as times of day, in hours rounded half to even to two
     decimals; no wrap past midnight, so it is negative when ``later`` is earlier."""
-    from staffline.functions.rounding import round_half_even
-    minutes = (clock_seconds(later) - clock_seconds(earlier)) / F.lit(60.0)
-    return round_half_even(minutes / F.lit(60.0), 2)
+    # 36 seconds are a hundredth of an hour: one division of whole seconds keeps ties exact.
+    return F.rint((clock_seconds(later) - clock_seconds(earlier)) / F.lit(36.0)) / F.lit(100.0) + F.lit(0.0)
 
 
 def parse_iso_date(c: Column) -> Column:

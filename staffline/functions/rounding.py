@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Amounts and hours are summed as decimals with six places: every value keyed
-# in with up to six decimals is then summed without error.
-SUM_TYPE = "decimal(18,6)"
+# in with up to six decimals, and less than 10^22, is then summed without error.
+SUM_TYPE = "decimal(28,6)"
 
 
 def round_half_even(c: Column, digits: int = 0) -> Column:

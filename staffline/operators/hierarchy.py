@@ -21,7 +21,7 @@ def manager_links(employees: DataFrame) -> DataFrame:
     return employees.groupBy("employee_no").agg(F.min("reporting_emp_1").alias("manager"))
 
 
-def reporting_chains(employees: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def reporting_chains(employees: DataFrame) -> DataFrame:
     """Per distinct employee: ``depth`` (managers above), ``top_manager`` (the
     last one reached) and ``in_cycle`` (the walk met a number it had visited).
 
@@ -35,7 +35,6 @@ def reporting_chains(employees: DataFrame, max_rounds: int | None = None) -> Dat
                          F.array(F.col("_at")).alias("path"), F.lit(False).alias("in_cycle"),
                          F.lit(False).alias("done"))
     finished = []
-    rounds = 0
     while True:
         step = state.join(links, state["cur"] == links["_at"], "left")
         nxt = F.col("_next")
@@ -53,8 +52,7 @@ def reporting_chains(employees: DataFrame, max_rounds: int | None = None) -> Dat
         ).checkpoint()
         finished.append(state.where("done"))
         state = state.where(~F.col("done"))
-        rounds += 1
-        if state.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if state.isEmpty():
             break
     out = finished[0]
     for f in finished[1:]:

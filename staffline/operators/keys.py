@@ -34,6 +34,7 @@ def orphan_key_counts(fact: DataFrame, employees: DataFrame, source: str,
 
 
 def keys_without_rows(employees: DataFrame, fact: DataFrame, key: str = KEY) -> DataFrame:
-    """Distinct staff keys that occur in no row of ``fact``."""
+    """Distinct staff keys that occur in no row of ``fact``.  The keys of
+    ``fact`` are made distinct first, so a key with many rows counts once."""
     return (employees.select(key).distinct()
-            .join(fact.select(key), on=key, how="left_anti"))
+            .join(fact.select(key).distinct(), on=key, how="left_anti"))

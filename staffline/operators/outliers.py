@@ -1,30 +1,24 @@
-"""Interquartile fences.
-
-Quartiles are exact and linearly interpolated (position ``p * (n - 1)``).
-Spark's ``percentile`` aggregate keeps a map from distinct value to count and
-merges those maps across tasks, so its memory grows with the number of
-distinct values, not rows; that suits hours keyed to two decimals.  For a
-column with unbounded distinct values use ``staffline.operators.approx``.
-"""
+"""Interquartile fences from exact quartiles, linearly interpolated (position
+``p * (n - 1)``).  Values are counted and ranked over many tasks, so any number
+of distinct values will do."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffline.operators.percentiles import exact_group_percentiles
+
 
-def iqr_fences(values: DataFrame, col: str, k: float = 3.0, weight: str | None = None) -> DataFrame:
-    """One row: q1, q3, iqr and the fences ``k`` interquartile ranges beyond.
-    ``weight`` names a column of repeat counts when values come pre-counted."""
-    pct = F.array(F.lit(0.25), F.lit(0.75))
-    qs = values.agg((F.percentile(F.col(col), pct, F.col(weight)) if weight
-                     else F.percentile(F.col(col), pct)).alias("qs"))
-    q1, q3 = F.col("qs")[0], F.col("qs")[1]
-    return qs.select(
+def iqr_fences(values: DataFrame, col: str, k: float = 3.0) -> DataFrame:
+    """One row: q1, q3, iqr and the fences ``k`` interquartile ranges beyond;
+    all null if there is no value."""
+    found = exact_group_percentiles(values, [], col, [0.25, 0.75])
+    q1, q3 = F.max("p_0"), F.max("p_1")
+    return found.agg(
         q1.alias("q1"), q3.alias("q3"), (q3 - q1).alias("iqr"),
         (q1 - F.lit(k) * (q3 - q1)).alias("lower_fence"),
-        (q3 + F.lit(k) * (q3 - q1)).alias("upper_fence"),
-    )
+        (q3 + F.lit(k) * (q3 - q1)).alias("upper_fence"))
 
 
 def outside_fences(values: DataFrame, col: str, fences: DataFrame) -> DataFrame:

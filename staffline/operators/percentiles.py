@@ -1,82 +1,56 @@
 """Exact per-group percentiles without sorting a whole group in one task.
 
-``percentile`` keeps every distinct value of a group in one aggregation
-buffer, and a window sorts the whole group in one task; both break when one
-group (a dominant designation, say) holds a third of the rows.  This operator
-selects in two distributed passes instead:
-
-1. Per group: the row count and approximate quantiles just below and above
-   each wanted percentile (``percentile_approx``, rank error at most
-   ``n / accuracy``).
-2. Per group: the exact number of values below the lower bound, and the
-   distinct values between the bounds with their counts.  Only that narrow
-   band, about ``6 n / accuracy`` distinct values, is ranked in a window.
-
-Groups of at most ``4 * accuracy`` rows use their whole value range, so small
-groups are exact without relying on the approximation; for larger groups the
-band is wide enough to hold the wanted ranks by the approximation's error
-bound.  The result interpolates linearly at position ``p * (n - 1)``.
+Equal values of a group are counted first.  The counts are then dealt by value
+range, so a large group is spread over many tasks; each range knows how many
+values lie below it, and ranks inside a range follow from a running sum.  The
+result interpolates linearly at position ``p * (n - 1)``.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffline.session import job_folder
+
 
 def exact_group_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[float],
-                            accuracy: int = 10000) -> DataFrame:
+                            weight: str | None = None) -> DataFrame:
     """Per group of ``keys`` (null keys form their own group): the number of
     non-null values ``n`` and columns ``p_0, p_1, ...`` holding the exact
-    percentiles ``ps`` of ``value``."""
-    eps = 1.0 / accuracy
-    small = 4 * accuracy
-    out_keys = list(keys)
-    if not keys:
-        df, keys = df.withColumn("_all", F.lit(0)), ["_all"]
-    v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    percentiles ``ps`` of ``value``.  ``weight`` names a column of repeat
+    counts when values come pre-counted."""
+    spark, groups = df.sparkSession, [f"_k{i}" for i in range(max(1, len(keys)))]
+    named = [F.col(k).alias(g) for k, g in zip(keys, groups)] or [F.lit(0).alias("_k0")]
+    counts = (df.where(F.col(value).isNotNull())
+              .select(*named, F.col(value).cast("double").alias("_v"),
+                      (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w"))
+              .groupBy(*groups, "_v").agg(F.sum("_w").alias("_c")))
+    # Stored, so the ranges stay as they were dealt.
+    path = job_folder(spark, "value_counts")
+    ranged = counts.repartitionByRange(*groups, "_v").withColumn("_range", F.spark_partition_id())
+    ranged.write.parquet(path)
+    stored = spark.read.schema(ranged.schema).parquet(path)
+
+    group = Window.partitionBy(*groups)
+    sizes = stored.groupBy(*groups, "_range").agg(F.sum("_c").alias("_size"))
+    below = F.sum("_size").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select(*[F.col(g).alias(f"{g}_") for g in groups], F.col("_range").alias("_range_"),
+                         F.coalesce(below, F.lit(0)).alias("_below"), F.sum("_size").over(group).alias("_n"))
+    same = F.col("_range") == F.col("_range_")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"{g}_"))
+    inside = Window.partitionBy(*groups, "_range").orderBy("_v")
+    ranked = (stored.withColumn("_sum", F.sum("_c").over(inside)).join(sizes, same)
+              .withColumn("_last", F.col("_below") + F.col("_sum") - 1)
+              .withColumn("_first", F.col("_last") - F.col("_c") + 1))
+    found, result = [], []
     for i, p in enumerate(ps):
-        lo_p, hi_p = p - 3 * eps, p + 3 * eps
-        aggs.append((F.percentile_approx("_v", lo_p, accuracy) if lo_p > 0 else F.lit(None))
-                    .cast("double").alias(f"_lo{i}"))
-        aggs.append((F.percentile_approx("_v", hi_p, accuracy) if hi_p < 1 else F.lit(None))
-                    .cast("double").alias(f"_hi{i}"))
-    stats = v.groupBy(*keys).agg(*aggs).withColumnsRenamed({k: f"_k_{k}" for k in keys})
-    bands = F.array(*[F.struct(F.lit(i).alias("i"),
-                               F.when(F.col("_n") > small, F.col(f"_lo{i}")).alias("lo"),
-                               F.when(F.col("_n") > small, F.col(f"_hi{i}")).alias("hi"))
-                      for i in range(len(ps))])
-    on = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
-    per_row = v.join(stats, on).select(*keys, "_n", "_v", F.explode(bands).alias("_b"))
-    lo, hi = F.col("_b.lo"), F.col("_b.hi")
-    below = F.coalesce(F.col("_v") < lo, F.lit(False))
-    inside = (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))
-    # One row per group, percentile and band value (null for values outside
-    # the band), with the rows below the band counted on the null row.
-    counted = (per_row.select(*keys, "_n", F.col("_b.i").alias("_i"),
-                              F.when(inside, F.col("_v")).alias("_w"),
-                              below.cast("long").alias("_below1"))
-               .groupBy(*keys, "_i", "_n", "_w")
-               .agg(F.count(F.lit(1)).alias("_c"), F.sum("_below1").alias("_b")))
-    group = Window.partitionBy(*keys, "_i")
-    ranked = (counted.withColumn("_below", F.sum("_b").over(group))
-              .where(F.col("_w").isNotNull())
-              .withColumn("_cum", F.sum("_c").over(
-                  group.orderBy("_w").rowsBetween(Window.unboundedPreceding, 0))))
-    p_col = F.element_at(F.array(*[F.lit(float(p)) for p in ps]), F.col("_i") + 1)
-    pos = p_col * (F.col("_n") - 1)
-    r0 = F.floor(pos)
-    r1 = F.least(r0 + 1, F.col("_n") - 1)
-    first_rank = F.col("_below") + F.col("_cum") - F.col("_c")
-    last_rank = F.col("_below") + F.col("_cum") - 1
-    picked = ranked.groupBy(*keys, "_i", "_n").agg(
-        F.max(F.when((first_rank <= r0) & (r0 <= last_rank), F.col("_w"))).alias("_v0"),
-        F.max(F.when((first_rank <= r1) & (r1 <= last_rank), F.col("_w"))).alias("_v1"),
-        F.first(pos - r0).alias("_frac"))
-    value_at = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_frac")
-    wide = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, value_at)).alias(f"p_{i}")
-                                       for i in range(len(ps))], F.max("_n").alias("n"))
-    return wide.select(*out_keys, "n", *[f"p_{i}" for i in range(len(ps))])
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+        low = F.floor(position)
+        high = F.least(low + 1, F.col("_n") - 1)
+        found += [F.max(F.when(r.between(F.col("_first"), F.col("_last")), F.col("_v"))).alias(f"_{side}{i}")
+                  for side, r in (("low", low), ("high", high))]
+        result.append((F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * (position - low)).alias(f"p_{i}"))
+    return ranked.groupBy(*groups, "_n").agg(*found).select(
+        *[F.col(g).alias(k) for k, g in zip(keys, groups)], F.col("_n").alias("n"), *result)

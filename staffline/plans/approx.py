@@ -17,10 +17,11 @@ def hours_approx_fences(attendance: DataFrame, employees: DataFrame) -> DataFram
     return approx_fences(known_hours(attendance, employees), "hours")
 
 
-def approx_distinct_projects(attendance: DataFrame, employees: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_projects(attendance: DataFrame, employees: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Distinct project codes per employee; the sketch stays small for few codes."""
     valid = with_hours(attendance).where(F.col("hours").between(0, 24))
     agg = valid.groupBy("employee_no").agg(
-        F.approx_count_distinct("project_code", rsd).alias("projects"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("project_code", log2_buckets)), F.lit(0)).alias("projects"))
     return keep_known_employees(agg, employees)
 
 

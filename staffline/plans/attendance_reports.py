@@ -59,8 +59,9 @@ def monthly_overtime(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     once and rows without a shift length drop out of the sum and the count."""
     rows = (dated_valid_rows(attendance)
             .where((F.col("hours") != 0) & F.col("work_date").isNotNull())
+            .withColumn("shift", shift_hours()).where(F.col("shift").isNotNull())
             .select("employee_no", year_month(F.col("work_date")).alias("month"),
-                    F.greatest(F.col("hours") - shift_hours(), F.lit(0.0)).alias("overtime")))
+                    F.greatest(F.col("hours") - F.col("shift"), F.lit(0.0)).alias("overtime")))
     agg = (rows.groupBy("employee_no", "month")
            .agg(exact_sum(F.col("overtime")).cast("double").alias("overtime_hours"),
                 F.count("overtime").alias("worked_rows"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from staffline.operators.keys import drop_known_employees
 from staffline.sources.tables import Tables
 
+# Records of these feeds are copies if they share the id, so counting ids will do.
+RECORD_IDS = {"attendance": "id", "salary": "payslip_id", "leaves": "leave_id"}
 FEEDS = ["employees", "attendance", "salary", "leaves"]
 
 
@@ -18,7 +20,8 @@ def table_checks(name: str, df: DataFrame, employees: DataFrame) -> DataFrame:
     rows whose employee number the staff master lacks."""
     spark = df.sparkSession
     rows = df.select(F.count(F.lit(1))).scalar()
-    distinct_rows = df.distinct().select(F.count(F.lit(1))).scalar()
+    record = df.select(RECORD_IDS[name]) if name in RECORD_IDS else df
+    distinct_rows = record.distinct().select(F.count(F.lit(1))).scalar()
     checks = [("rows", rows), ("repeated_rows", rows - distinct_rows)]
     if name != "employees":
         per_key = df.groupBy("employee_no").agg(F.count(F.lit(1)).alias("n"))

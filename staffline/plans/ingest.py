@@ -54,21 +54,16 @@ def leaves_ingest(leaves: DataFrame, employees: DataFrame) -> DataFrame:
                        "apply_type", "remarks", reason.alias("reject_reason"))
 
 
-def write_split(labelled: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Valid rows to a typed table, rejected rows (with reason) to a quarantine folder."""
-    labelled.where(F.col("reject_reason").isNull()).drop("reject_reason").write.parquet(valid_path)
-    labelled.where(F.col("reject_reason").isNotNull()).write.partitionBy(
-        "reject_reason").parquet(quarantine_path)
-
-
-def _ingest_job(spark: SparkSession, name: str, labelled: DataFrame) -> DataFrame:
-    folder = job_folder(spark, name)
-    valid, quarantine = f"{folder}/valid", f"{folder}/quarantine"
-    write_split(labelled, valid, quarantine)
-    cols = labelled.columns
-    back_valid = spark.read.parquet(valid).withColumn("reject_reason", F.lit(None).cast("string"))
-    back_rejected = spark.read.schema(labelled.schema).parquet(quarantine)
-    return back_valid.select(*cols).unionByName(back_rejected.select(*cols))
+def write_split(labelled: DataFrame, path: str) -> None:
+    """Rows under ``path``, typed, in one pass: valid ones in the folder
+    ``accepted=true``, rejected ones with their reason in ``accepted=false``."""
+    labelled.withColumn("accepted", F.col("reject_reason").isNull()).write.partitionBy("accepted").parquet(path)
+
+
+def _ingest_job(spark: SparkSession, name: str, labelled: DataFrame, output: str | None = None) -> DataFrame:
+    path = output or job_folder(spark, name)
+    write_split(labelled, path)
+    return spark.read.schema(labelled.schema).parquet(path).select(*labelled.columns)
 
 
 def attendance_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:

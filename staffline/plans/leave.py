@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from staffline.functions.leave import applied_day, leave_day, notice_days, reason_flag
 from staffline.functions.parsing import parse_iso_date
 from staffline.functions.rounding import exact_sum
-from staffline.operators.joins import broadcast_if_small
 from staffline.operators.keys import keep_known_employees
 from staffline.plans import sql_helpers as q
 from staffline.plans.attendance import with_hours
@@ -77,7 +76,7 @@ def leave_days_by_year(leaves: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def leaves_on_holidays(leaves: DataFrame, employees: DataFrame, holidays: DataFrame) -> DataFrame:
-    days = broadcast_if_small(holiday_dates(holidays).withColumnRenamed("holiday_date", "leave_day"))
+    days = holiday_dates(holidays).withColumnRenamed("holiday_date", "leave_day")
     rows = (leaves.select("leave_id", "employee_no", leave_day(F.col("leave_date")).alias("leave_day"))
             .join(days, "leave_day", "left_semi").dropDuplicates(["leave_id"]))
     return keep_known_employees(rows, employees).select("leave_id", "employee_no", "leave_day")
@@ -101,7 +100,7 @@ def leave_attendance_conflicts(leaves: DataFrame, attendance: DataFrame,
 
 
 def work_on_holidays(attendance: DataFrame, employees: DataFrame, holidays: DataFrame) -> DataFrame:
-    days = broadcast_if_small(holiday_dates(holidays).withColumnRenamed("holiday_date", "work_date"))
+    days = holiday_dates(holidays).withColumnRenamed("holiday_date", "work_date")
     worked = (with_hours(attendance).where(F.col("hours").between(0, 24) & (F.col("hours") != 0))
               .withColumn("work_date", parse_iso_date(F.col("date")))
               .join(days, "work_date", "left_semi"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from staffline.functions.payroll import is_anomaly, is_mismatch, payslip_gap, repair_net
 from staffline.functions.rounding import exact_sum, truncated_mean
-from staffline.operators.joins import broadcast_if_small
 from staffline.operators.keys import keep_known_employees, keys_without_rows
 from staffline.operators.percentiles import exact_group_percentiles
 from staffline.plans import sql_helpers as q
@@ -155,7 +154,7 @@ def salary_long_format(salary: DataFrame, pay_components: DataFrame) -> DataFram
                           "column_name", "amount")
     glossary = pay_components.where(F.col("column_name").isin(AMOUNT_COLUMNS)).select(
         "category", "component_name", "column_name")
-    return long.join(broadcast_if_small(glossary), "column_name").select(
+    return long.join(glossary, "column_name").select(
         "payslip_id", "employee_no", "pay_month", "category", "component_name",
         F.col("amount").cast("double").alias("amount"))
 

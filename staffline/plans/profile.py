@@ -4,15 +4,18 @@ average pay; optionally the leave counts too.  This is the main output."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffline.plans import attendance as att
 from staffline.plans import employees as emp
 from staffline.plans import leave as lv
 from staffline.plans import payroll as pay
 from staffline.session import job_folder
-from staffline.sources.csv_io import read_csv_text, write_csv
-from staffline.sources.tables import Tables
+from staffline.sources.csv_io import read_csv_text, read_table_csv, write_csv
+from staffline.sources.tables import SCHEMAS, Tables
 
 PROFILE_COLUMNS = ["employee_no", "title", "gender", "marital_status", "year_of_birth",
                    "date_joined", "date_resigned", "inactive_date", "status",
@@ -38,17 +41,21 @@ def employee_profile(employees: DataFrame, attendance: DataFrame, salary: DataFr
     return out.select(*cols)
 
 
-def write_profile(profile: DataFrame, table_path: str, csv_path: str | None = None) -> None:
-    """Write the profile as a Parquet table and, if asked, a CSV copy with NA for nulls."""
-    profile.write.parquet(table_path)
+def write_profile(profile: DataFrame, table_path: str, csv_path: str | None = None,
+                  by_employee: bool = False) -> None:
+    """Write the profile as a Parquet table and, if asked, a CSV copy with NA for
+    nulls; ``by_employee`` sorts both by employee number."""
+    (profile.orderBy("employee_no") if by_employee else profile).write.parquet(table_path)
     if csv_path is not None:
-        write_csv(profile.sparkSession.read.parquet(table_path), csv_path)
+        table = profile.sparkSession.read.parquet(table_path)
+        write_csv(table.orderBy("employee_no") if by_employee else table, csv_path, decimals=2)
 
 
-def employee_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Builds the profile, writes it as a table plus a CSV copy, and returns the table."""
+def employee_profile_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Builds the profile, writes it as a table plus a CSV copy to the new folder
+    ``output`` (by default in the shared work folder), and returns the table."""
     t = Tables(spark, base_dir)
-    folder = job_folder(spark, "employee_profile")
+    folder = output or job_folder(spark, "employee_profile")
     table, csv = f"{folder}/profile", f"{folder}/profile_csv"
     write_profile(employee_profile(t.employees, t.attendance, t.salary), table, csv)
     return spark.read.parquet(table)
@@ -66,10 +73,30 @@ def profile_csv_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the profile as one headered CSV folder and returns it read back as text."""
     t = Tables(spark, base_dir)
     path = f"{job_folder(spark, 'profile_csv_export')}/profile_csv"
-    write_csv(employee_profile(t.employees, t.attendance, t.salary), path)
+    write_csv(employee_profile(t.employees, t.attendance, t.salary), path, decimals=2)
     return read_csv_text(spark, path, PROFILE_COLUMNS)
 
 
+def profile_from_csv(spark: SparkSession, exports: str, output: str) -> DataFrame:
+    """The profile from CSV exports ``employees.csv``, ``attendance.csv`` and
+    ``salary.csv`` in ``exports``, sorted by employee.
+
+    Each run writes a new folder ``output/run=<time>`` with a ``table`` and a ``csv``
+    copy and removes nothing; :func:`latest_profile` reads the newest complete run."""
+    read = {name: read_table_csv(spark, f"{exports}/{name}.csv", SCHEMAS[name])
+            for name in ("employees", "attendance", "salary")}
+    run = f"{output}/run={time.time_ns():020d}"
+    write_profile(employee_profile(**read), f"{run}/table", f"{run}/csv", by_employee=True)
+    return latest_profile(spark, output)
+
+
+def latest_profile(spark: SparkSession, output: str) -> DataFrame:
+    """The profile that the newest run wrote below ``output``, sorted by employee."""
+    runs = spark.read.option("basePath", output).option("pathGlobFilter", "*.parquet").parquet(f"{output}/run=*/table")
+    newest = runs.agg(F.max("run")).first()[0]
+    return runs.where(F.col("run") == newest).select(*PROFILE_COLUMNS).orderBy("employee_no")
+
+
 _FEATURE_LIST = ", ".join(emp.FEATURES)
 _ON_B = " AND ".join(f"f.{x} IS NOT DISTINCT FROM b.{x}" for x in emp.FEATURES)
 _ON_M = " AND ".join(f"f.{x} IS NOT DISTINCT FROM ms.{x}" for x in emp.FEATURES)

@@ -3,20 +3,18 @@
 The stored table keeps, next to the published figures, the running totals
 they come from (exact sums, counts, project sets).  A new batch is reduced to
 the same totals per employee, added to the stored totals of the employees it
-touches, and only rows whose figures change are written, under the batch's
-number.  Rerunning a batch rewrites the same folder from the totals stored
+touches, and their rows are written under the batch's number.  Rerunning a batch rewrites the same folder from the totals stored
 before it, so a rerun after a stop changes nothing.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.functions.rounding import exact_sum, rounded_mean, truncated_mean
 from staffline.plans.payroll import repaired_payslips
+from staffline.session import job_folder
 from staffline.streaming import keyed_table
 
 FIGURES = ["average_work_time", "average_late_hours", "average_leave_early_hours",
@@ -81,34 +79,29 @@ _TOTAL_TYPES = {"project_codes": "array<string>", "hours_total": "decimal(38,6)"
                 "net_total": "decimal(38,6)"}
 
 
-def _empty_totals(employees: DataFrame) -> DataFrame:
-    keys = employees.select("employee_no").distinct()
-    return keys.select("employee_no", F.lit(None).cast("array<string>").alias("project_codes"),
-                       *[F.lit(0).cast("long").alias(c) for c in
-                         ["absent_count", "worked_rows", "hours_n", "late_n", "early_n", "net_n"]],
-                       *[F.lit(None).cast("decimal(28,6)").alias(c) for c in
-                         ["hours_total", "late_total", "early_total", "net_total"]])
-
-
 def apply_batch(table_path: str, batch_id: int, employees: DataFrame, attendance: DataFrame,
                 salary: DataFrame) -> None:
-    """Merge one batch into the stored profile; batch 0 is the first load."""
+    """Merge one batch into the stored profile; batch 0 is the first load.
+
+    Rows are written for employees with new records and for those the stored
+    profile does not have yet.  The batch's totals are stored once, as several
+    steps read them."""
     spark = employees.sparkSession
     known = employees.select("employee_no").distinct()
-    new = batch_totals(attendance, salary).join(known, "employee_no", "left_semi")
+    batch = batch_totals(attendance, salary).join(known, "employee_no", "left_semi")
+    path = job_folder(spark, "profile_batch")
+    batch.write.parquet(path)
+    new = spark.read.schema(batch.schema).parquet(path)
+    columns = [F.col(f"t_{c}").alias(c) for c in ATT_TOTALS + PAY_TOTALS]
     if batch_id == 0:
-        merged = figures(add_totals(_empty_totals(employees), new))
-        keyed_table.write_batch(merged, table_path, 0)
-        return
-    log = keyed_table.read_log(spark, table_path).where(F.col("batch_id") < batch_id)
-    stored = keyed_table.read_latest_from(log, ["employee_no"])
-    touched = stored.join(new.select("employee_no"), "employee_no", "left_semi")
-    totals = touched.select("employee_no", *[F.col(f"t_{c}").alias(c) for c in ATT_TOTALS + PAY_TOTALS])
-    merged = figures(add_totals(totals, new))
-    before = touched.select("employee_no", *[F.col(c).alias(f"old_{c}") for c in FIGURES])
-    changed = merged.join(before, "employee_no").where(
-        reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in FIGURES]))
-    keyed_table.write_batch(changed.select(*merged.columns), table_path, batch_id)
+        stored = figures(new).where(F.lit(False))
+    else:
+        log = keyed_table.read_log(spark, table_path).where(F.col("batch_id") < batch_id)
+        stored = keyed_table.read_latest_from(log, ["employee_no"])
+    touched = (known.join(stored.withColumn("_stored", F.lit(True)), "employee_no", "left")
+               .join(new.select("employee_no", F.lit(True).alias("_new")), "employee_no", "left")
+               .where(F.col("_new") | F.col("_stored").isNull()))
+    keyed_table.write_batch(figures(add_totals(touched.select("employee_no", *columns), new)), table_path, batch_id)
 
 
 def read_profile(spark: SparkSession, table_path: str) -> DataFrame:

@@ -32,7 +32,7 @@ def round2_sql(expr: str) -> str:
 
 
 def hours_between_sql(later: str, earlier: str) -> str:
-    return round2_sql(f"(({clock_sql(later)} - {clock_sql(earlier)}) / 60.0) / 60.0")
+    return f"(round_even(({clock_sql(later)} - {clock_sql(earlier)}) / 36.0, 0) / 100 + 0.0)"
 
 
 def units_sql(expr: str) -> str:

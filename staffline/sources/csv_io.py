@@ -6,33 +6,42 @@ leading or trailing blanks are kept (Spark trims them on write by default).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField, StructType
 
 NA = "NA"
 LIST_SEPARATOR = ";"
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+               "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "multiLine": "true"}
+# What a cell without a value may hold, as common data-frame tools write it.
+MISSING = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+           "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
-def as_csv_text(df: DataFrame, decimals: int = 2) -> DataFrame:
+def _plain(number: Column) -> Column:
+    """A number's text without exponent; one too long for that keeps it."""
+    long = F.regexp_replace(number.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(number.contains("E"), F.coalesce(long, number)).otherwise(number)
+
+
+def as_csv_text(df: DataFrame, decimals: int | None = None) -> DataFrame:
     """Every column as text: arrays joined with ``;``, doubles in plain decimal
-    form with ``decimals`` places, whole numbers as they are."""
+    form with all their digits, or with ``decimals`` places; whole numbers as they are."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, ArrayType):
             c = F.array_join(c, LIST_SEPARATOR)
         elif isinstance(f.dataType, (DoubleType, FloatType)):
-            c = c.cast(f"decimal(38,{decimals})").cast("string")
+            c = c.cast(f"decimal(38,{decimals})").cast("string") if decimals is not None else _plain(c.cast("string"))
         else:
             c = c.cast("string")
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, decimals: int = 2) -> None:
+def write_csv(df: DataFrame, path: str, decimals: int | None = None) -> None:
     """Write ``df`` as a headered CSV folder with ``NA`` for nulls (the folder must not exist)."""
     (as_csv_text(df, decimals).write.options(**CSV_OPTIONS)
      .option("nullValue", NA).csv(path))
@@ -54,10 +63,10 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 def read_table_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headered CSV export into a declared schema, matching columns by
-    header name (any order, extra columns ignored); empty cells and ``NA``
-    become null and text that does not fit the declared type becomes null."""
+    header name (any order, extra columns ignored); cells that hold one of
+    ``MISSING`` become null and text that does not fit the declared type becomes null."""
     raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
            .option("nullValue", NO_NULL_TOKEN).csv(path))
     return raw.select(*[
-        F.when(F.col(f"`{f.name}`").isin("", NA), F.lit(None))
+        F.when(F.col(f"`{f.name}`").isin(*MISSING), F.lit(None))
         .otherwise(F.col(f"`{f.name}`")).try_cast(f.dataType).alias(f.name) for f in schema.fields])

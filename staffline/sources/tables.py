@@ -56,6 +56,11 @@ PAY_COMPONENTS_SCHEMA = _schema(
     ("category", LongType()), ("component_name", StringType()), ("column_name", StringType()),
 )
 
+LEAVE_ENTITLEMENTS_SCHEMA = _schema(
+    ("designation_id", LongType()), ("leave_year", StringType()),
+    ("annual_days", DoubleType()), ("casual_days", DoubleType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "employees": EMPLOYEES_SCHEMA,
     "attendance": ATTENDANCE_SCHEMA,
@@ -63,6 +68,7 @@ SCHEMAS: dict[str, StructType] = {
     "leaves": LEAVES_SCHEMA,
     "holidays": HOLIDAYS_SCHEMA,
     "pay_components": PAY_COMPONENTS_SCHEMA,
+    "leave_entitlements": LEAVE_ENTITLEMENTS_SCHEMA,
 }
 
 
@@ -71,24 +77,9 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-FACT_TABLES = ("attendance", "salary", "leaves")
-
-
-def ensure_parallel(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's cores if its scan has fewer splits.
-
-    A large table arrives in many files and row groups and is left alone; a
-    small export stored as one row group would otherwise keep every per-row
-    rule of the job in a single task."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one HR table from ``base_dir`` with its declared schema; fact
-    tables are spread over the available cores when their scan is too coarse."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-    return ensure_parallel(df) if name in FACT_TABLES else df
+    """Read one HR table from ``base_dir`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
 class Tables:

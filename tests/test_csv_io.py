@@ -14,7 +14,7 @@ def test_text_round_trips_with_na_for_nulls(spark):
             (3, "", "a,b", [], 0.05)]
     df = spark.createDataFrame(rows, "employee_no long, remarks string, note string, codes array<string>, hours double")
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
-    write_csv(df, path)
+    write_csv(df, path, decimals=2)
     back = {r.employee_no: r for r in read_csv_text(spark, path, df.columns).collect()}
     assert back["1"].remarks == 'He said "fine", then left' and back["1"].note == " padded "
     assert back["1"].codes == "B;A" and back["1"].hours == "8.50"
@@ -42,3 +42,13 @@ def test_holiday_file_without_header_keeps_first_date(spark):
         f.write('"2017-05-07"\n"2017-05-08"\n"2017-05-07"\n')
     days = sorted(str(r.holiday_date) for r in holiday_dates(read_holidays_csv(spark, path)).collect())
     assert days == ["2017-05-07", "2017-05-08"]
+
+
+def test_digits_line_breaks_and_missing_tokens(spark):
+    df = spark.createDataFrame([(1, "two\nlines", 1.2345), (2, "\\N", 1.5e10), (3, "N/A", 1e-5)], "n long, t string, x double")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    write_csv(df, path)
+    text = {r.n: (r.t, r.x) for r in read_csv_text(spark, path, df.columns).collect()}
+    assert text == {"1": ("two\nlines", "1.2345"), "2": ("\\N", "15000000000"), "3": ("N/A", "0.00001")}
+    typed = {r.n: (r.t, r.x) for r in read_table_csv(spark, path, df.schema).collect()}
+    assert typed == {1: ("two\nlines", 1.2345), 2: ("\\N", 1.5e10), 3: (None, 1e-5)}

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from staffline.operators.percentiles import exact_group_percentiles
 
 
-@pytest.mark.parametrize("accuracy", [50, 10000])
-def test_matches_numpy_on_skewed_groups(spark, accuracy):
+def test_matches_numpy_on_skewed_groups(spark):
     # One group holds most rows, with many repeated values; one group is null.
     df = spark.range(20000).select(
         F.when(F.col("id") % 10 < 8, F.lit(1)).when(F.col("id") % 10 == 8, F.lit(2))
@@ -14,7 +13,7 @@ def test_matches_numpy_on_skewed_groups(spark, accuracy):
         F.when(F.col("id") % 7 == 0, F.lit(5.0)).otherwise((F.col("id") * 7919 % 1009).cast("double"))
         .alias("v"))
     got = {r.g: (r.p_0, r.p_1) for r in
-           exact_group_percentiles(df, ["g"], "v", [0.5, 0.9], accuracy=accuracy).collect()}
+           exact_group_percentiles(df, ["g"], "v", [0.5, 0.9]).collect()}
     rows = df.collect()
     for g in (1, 2, None):
         vals = np.array([r.v for r in rows if r.g == g])
@@ -32,5 +31,5 @@ def test_tiny_groups(spark):
 
 def test_without_group_keys(spark):
     df = spark.range(1001).select((F.col("id") * 3 % 1001).cast("double").alias("v"))
-    row = exact_group_percentiles(df, [], "v", [0.25, 0.75], accuracy=50).first()
+    row = exact_group_percentiles(df, [], "v", [0.25, 0.75]).first()
     assert (row.n, row.p_0, row.p_1) == (1001, 250.0, 750.0)

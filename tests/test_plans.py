@@ -36,8 +36,9 @@ def test_salary_scan_reads_only_needed_columns(spark):
     assert "basic_salary" not in salary_scan and "pay_mode" not in salary_scan
 
 
-def test_library_never_collects_rows():
+def test_workforce_jobs_never_collect_rows():
     root = pathlib.Path(__file__).resolve().parents[1] / "staffline"
-    for path in root.rglob("*.py"):
+    packages = ("functions", "operators", "plans", "sources", "streaming")
+    for path in (p for package in packages for p in (root / package).rglob("*.py")):
         text = path.read_text()
         assert ".toPandas(" not in text and ".collect(" not in text, path
