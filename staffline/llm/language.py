@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm.tables import crc_bucket, hash_fraction, read_corpus, stored
+from staffline.llm.tables import crc_bucket, hash_fraction, keep_texts, read_corpus, stored
 
 #: Training documents per language, words and n-grams kept: these bound the model.
 TRAINING_DOCS = 400
@@ -24,7 +24,7 @@ MODEL_WORDS = 60_000
 MODEL_GRAMS = 120_000
 LONGEST_GRAM = 5
 UNKNOWN = "und"
-MEMORY_WORDS = 300_000
+MEMORY_WORDS = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -155,10 +155,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """``docs`` whose text is recognisably in one of the learned languages; a
-    document without ``doc_id`` can't be told apart and is left out."""
-    good = predict_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
-    return docs.join(good.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """``docs`` whose text is recognisably in one of the learned languages, with all
+    their columns; none if the model knows no language."""
+    def good(text):
+        language, score = _scorer(model).predict(text) if model.languages else (UNKNOWN, 0.0)
+        return language != UNKNOWN and score >= least
+
+    return keep_texts(docs, lambda texts: [good(t) for t in texts])
 
 
 def language_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm.tables import crc_bucket, labelled_sample, read_corpus
+from staffline.llm.tables import crc_bucket, keep_texts, labelled_sample, read_corpus
 
 #: Labelled documents of each class that a model is fitted on at most (about).
 SAMPLE_PER_CLASS = 6000
@@ -138,12 +138,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
                      np.array([r["weight"] for r in sample]) * len(sample) / sum(r["weight"] for r in sample))
 
 
+def _scores(texts: list[str | None], model: Trees) -> np.ndarray:
+    return model.score(np.array([text_statistics(t) for t in texts]).reshape(-1, len(STATISTICS)))
+
+
 def score_quality(docs: DataFrame, model: Trees) -> DataFrame:
     """``doc_id, score`` for every whole text, null and empty ones included."""
     def scan(batches):
         for batch in batches:
-            x = np.array([text_statistics(t) for t in batch.column("text").to_pylist()]).reshape(-1, len(STATISTICS))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(x), pa.float64())],
+            score = _scores(batch.column("text").to_pylist(), model)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score, pa.float64())],
                                              ["doc_id", "score"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -156,10 +160,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def keep_good(docs: DataFrame, model: Trees, least: float = THRESHOLD) -> DataFrame:
-    """``docs`` that score at least ``least``; a document without ``doc_id`` can't
-    be told apart and is left out."""
-    good = score_quality(docs, model).where(F.col("score") >= least).select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` that score at least ``least``, with all their columns."""
+    return keep_texts(docs, lambda texts: _scores(texts, model) >= least)
 
 
 def quality_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keep_texts(docs: DataFrame, wanted: Callable[[list[str | None]], Sequence[bool]]) -> DataFrame:
+    """``docs`` for whose ``text`` ``wanted`` says yes; rows are filtered where they
+    are read, without a shuffle."""
+    def scan(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(wanted(batch.column("text").to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(scan, docs.schema)
+
+
 def crc_bucket(key: Column, buckets: int) -> Column:
     """A stable bucket of ``key`` written as text, from 0 to ``buckets - 1``."""
     return F.crc32(key.cast("string").cast("binary")) % buckets

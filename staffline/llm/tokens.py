@@ -17,7 +17,7 @@ import pyarrow as pa
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Remembered words per Python worker; later words are encoded each time.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 600_000
 
 # Letters of one case and script block, then plain punctuation: the vocabulary's
 # own word pattern always splits between the two.
