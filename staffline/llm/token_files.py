@@ -66,7 +66,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = rows.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     base = sizes.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return (rows.join(base, "shard")
+    return (rows.join(F.broadcast(base), "shard")  # as small as the list of files
             .select("doc_id", (F.col("base") + F.col("shard_start")).alias("start"), "n_tokens", "tokens"))
 
 
