@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 EVENTS = ("message", "append", "edit", "regenerate")
 #: A conversation longer than this many characters continues in another row.
 PART_CHARS = 4_000_000
+#: So many turns are replayed and formatted together; a long conversation is
+#: divided among tasks at these bounds.
+RANGE_TURNS = 256
 
 _MARKS = re.compile(r"\\|<(?=/?turn)")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -56,20 +59,20 @@ def parse(formatted: str) -> Iterator[tuple[str, str]]:
 
 
 def _messages(rows: Iterable[tuple]) -> Iterator[tuple]:
-    """Replays log rows ``(conv_id, turn, seq, kind, role, text)``, sorted so, into
-    ``(conv_id, role, text)``; holds one message at a time."""
+    """Replays log rows ``(conv_id, turns, turn, seq, kind, role, text)``, sorted so,
+    into ``((conv_id, turns), role, text)``; holds one message at a time."""
     key, role, parts = None, "", []
-    for conv_id, turn, _, kind, said_by, text in rows:
-        if kind == "message" or (conv_id, turn) != key:
+    for conv_id, turns, turn, _, kind, said_by, text in rows:
+        if kind == "message" or (conv_id, turns, turn) != key:
             if key is not None:
-                yield key[0], role, "".join(parts)
-            key, role, parts = (conv_id, turn), "", []
+                yield key[:2], role, "".join(parts)
+            key, role, parts = (conv_id, turns, turn), "", []
         if kind != "append":
             parts = []
         role = role if said_by is None else said_by
         parts.append(text or "")
     if key is not None:
-        yield key[0], role, "".join(parts)
+        yield key[:2], role, "".join(parts)
 
 
 def _by_row(batches) -> Iterator[tuple]:
@@ -91,44 +94,51 @@ def _by_batch(rows: Iterable[tuple], schema: pa.Schema, text: int) -> Iterator[p
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-_FORMATTED = pa.schema([("conv_id", pa.int64()), ("part", pa.int32()), ("formatted", pa.string()), ("loss_spans", _SPANS)])
+_FORMATTED = pa.schema([("conv_id", pa.int64()), ("turns", pa.int64()), ("part", pa.int32()), ("formatted", pa.string()),
+                        ("loss_spans", _SPANS)])
 _DIGESTS = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
                       ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
 
 
 def format_conversations(log: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """``conv_id, part, formatted, loss_spans`` from an event log.
+    """``conv_id, turns, part, formatted, loss_spans`` from an event log.
 
     ``log`` has ``conv_id``, ``turn`` (which message), ``seq`` (order of events),
     ``kind`` (one of EVENTS), ``role`` and ``text``.  ``loss_spans`` are the
     character ranges of ``trained_role``'s texts.  A null text is empty and a
-    null role keeps the one named before, or is empty.  Events are streamed in
-    order, so a task holds one message and the row it is writing; only very
-    long conversations have more than one part."""
+    null role keeps the one named before, or is empty; events without
+    ``conv_id`` are left out.
+
+    Turns are formatted in ranges of RANGE_TURNS, so one long conversation is
+    shared by many tasks, and a task holds one message and the row it is
+    writing.  A conversation's rows follow each other by ``turns`` (the number
+    of the range) and ``part``; most have a single row."""
     def rows(batches):
         now, part, texts, spans, size = None, 0, [], [], 0
-        for conv_id, role, text in _messages(_by_row(batches)):
-            if texts and (conv_id != now or size > PART_CHARS):
-                yield now, part, "".join(texts), spans
+        for key, role, text in _messages(_by_row(batches)):
+            if texts and (key != now or size > PART_CHARS):
+                yield *now, part, "".join(texts), spans
                 part, texts, spans, size = part + 1, [], [], 0
-            if conv_id != now:
-                now, part = conv_id, 0
+            if key != now:
+                now, part = key, 0
             turn, start, stop = render(role, text)
             if role == trained_role:
                 spans.append({"start": size + start, "stop": size + stop})
             texts.append(turn)
             size += len(turn)
         if texts:
-            yield now, part, "".join(texts), spans
+            yield *now, part, "".join(texts), spans
 
     def write(batches):
-        return _by_batch(rows(batches), _FORMATTED, text=2)
+        return _by_batch(rows(batches), _FORMATTED, text=3)
 
+    turn = F.col("turn").cast("long")
     return (log.where(F.col("conv_id").isNotNull())
-            .select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
-                    F.col("seq").cast("long").alias("seq"), "kind", "role", "text")
-            .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "seq", "kind", "role", "text")
-            .mapInArrow(write, "conv_id long, part int, formatted string, "
+            .select(F.col("conv_id").cast("long").alias("conv_id"), F.floor(turn / RANGE_TURNS).alias("turns"),
+                    turn.alias("turn"), F.col("seq").cast("long").alias("seq"), "kind", "role", "text")
+            .repartition("conv_id", "turns")
+            .sortWithinPartitions("conv_id", "turns", "turn", "seq", "kind", "role", "text")
+            .mapInArrow(write, "conv_id long, turns long, part int, formatted string, "
                                "loss_spans array<struct<start: long, stop: long>>"))
 
 
@@ -137,10 +147,12 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
     Per conversation: ``n_turns``; ``turns_sha256`` over role, line break, text,
     line break of each turn; ``loss_chars`` and ``loss_sha256`` of all text under
-    the loss spans without escapes; ``formatted_chars``."""
+    the loss spans without escapes; ``formatted_chars``.  A digest of a whole
+    conversation needs its rows one after the other, so they are streamed
+    through one task, which holds one row at a time."""
     def rows(batches):
         now = None
-        for conv_id, _, text, spans in _by_row(batches):
+        for conv_id, text, spans in _by_row(batches):
             if conv_id != now:
                 if now is not None:
                     yield now, n, turns.hexdigest(), chars, loss.hexdigest(), size
@@ -159,7 +171,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     def read(batches):
         return _by_batch(rows(batches), _DIGESTS, text=2)
 
-    return (formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-            .select("conv_id", "part", "formatted", "loss_spans")
+    return (formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turns", "part")
+            .select("conv_id", "formatted", "loss_spans")
             .mapInArrow(read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
                               "loss_sha256 string, formatted_chars long"))

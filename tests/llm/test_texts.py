@@ -1,6 +1,7 @@
 """Near duplicates, decontamination, chat formatting and the classifiers on
 small made-up texts."""
 
+import hashlib
 import random
 import re
 
@@ -120,6 +121,19 @@ def test_chat_log_is_replayed_and_reads_back(spark):
     assert chat.format_conversations(log.where("turn > 9")).count() == 0
 
 
+def test_long_conversation_is_divided_and_digested_in_order(spark):
+    turns = 3 * chat.RANGE_TURNS + 5
+    rows = [(1, k, 0, "message", ("user", "assistant")[k % 2], f"made-up text {k}") for k in range(turns)]
+    formatted = chat.format_conversations(spark.createDataFrame(
+        rows, "conv_id long, turn long, seq long, kind string, role string, text string"))
+    assert formatted.count() == 4
+    got = chat.conversation_digests(formatted).first()
+    whole = "".join(f"{r[4]}\n{r[5]}\n" for r in rows)
+    learned = "".join(r[5] for r in rows if r[4] == "assistant")
+    assert (got.n_turns, got.turns_sha256) == (turns, hashlib.sha256(whole.encode()).hexdigest())
+    assert (got.loss_chars, got.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
 def test_language_of_known_and_unseen_words(spark):
     north, south = ("ka", "lo", "mi", "ru"), ("sch", "ei", "nt", "zu")
     rows = [(k, words(k, 60, north if k % 2 else south), "n" if k % 2 else "s") for k in range(80)]
