@@ -54,7 +54,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     Returns ``doc_id, text, label, weight``; ``weight`` says how many labelled
     documents a sampled one stands for, so class shares survive the sampling.
     Documents are picked by a hash of their id.  Null labels are left out, and
-    of several labels for one document the largest counts."""
+    of several labels for one document the largest counts.  The picked ids, some
+    ``per_class`` a class for any corpus, are broadcast, so no text is shuffled."""
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
              .groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label")))
     sizes = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -62,5 +63,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     for value, n in sizes.items():
         keep = F.when(F.col("label") == value, min(1.0, per_class / n)).otherwise(keep)
     picked = known.withColumn("keep", keep).where(hash_fraction(F.col("doc_id")) < F.col("keep"))
-    return (docs.select("doc_id", "text").join(picked, "doc_id")
+    return (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
             .select("doc_id", "text", "label", (1 / F.col("keep")).alias("weight")))
