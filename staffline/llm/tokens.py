@@ -48,14 +48,17 @@ class WordEncoder(dict):
         plain = _PLAIN.fullmatch(chunk)
         if plain is None:
             ids = self._library(chunk)
-        elif plain[2]:
-            ids = self[plain[1]] + (self.get(plain[2]) or self._library(plain[2]))
-        else:
-            ids = array.array("I", [t.id for t in self.model.tokenize(
-                chunk.translate(self.spelling))]).tobytes()
-        if len(self) < MEMORY_WORDS:
-            self[chunk] = ids
-        return ids
+            if len(self) < MEMORY_WORDS:
+                self[chunk] = ids
+            return ids
+        word, marks = plain.groups()  # remembered apart, so more words fit
+        ids = self.get(word)
+        if ids is None:
+            spelled = word if word.isascii() else word.translate(self.spelling)
+            ids = array.array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+            if len(self) < MEMORY_WORDS:
+                self[word] = ids
+        return ids + self[marks] if marks else ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; a null text has none."""
