@@ -1,10 +1,10 @@
 """Finding benchmark items, exact or edited, inside training documents.
 
-Word n-grams of the benchmark are looked up in every document.  The rarer half
-of each item's n-grams are seeds: a passage that holds one is aligned with the
-item word by word (Smith-Waterman), which tolerates changed, missing and added
-words.  The benchmark is taken some thousand words at a time, each time
-against all documents.
+Word n-grams of the benchmark are looked up in every document.  A passage that
+shares one with an item, and enough words to match it, is aligned with the item
+word by word (Smith-Waterman), which tolerates changed, missing and added words.
+The benchmark is taken some thousand words at a time, each time against all
+documents.
 """
 
 from __future__ import annotations
@@ -81,8 +81,8 @@ class _Lookup:
         return np.where(whole, code, -1)
 
     def passages(self, words: list[bytes]):
-        """``(item, first word, passage, found n-grams of the item)`` for every
-        stretch of ``words`` that shares n-grams with an item."""
+        """``(item, first word, passage)`` for every stretch of ``words`` that
+        shares n-grams with an item."""
         codes = self.codes(self.numbers(words))
         at = np.flatnonzero(codes >= 0)
         if not len(at) or not len(self.known):
@@ -100,52 +100,35 @@ class _Lookup:
                     part = found[start:k]
                     first = max(0, min(a - b for a, b in part) - slack)
                     last = max(a - b for a, b in part) + length + slack
-                    yield item, first, b" ".join(words[first:last]).decode(), sorted({b for _, b in part})
+                    yield item, first, words[first:last]
                     start = k
 
 
 def _block_matches(docs: DataFrame, items: dict[int, list[bytes]], similarity: float) -> DataFrame:
     lookup = _Lookup(items)
 
+    def matches(words):
+        for item, first, there in lookup.passages(words):
+            wanted = items[item]
+            shared = (Counter(wanted) & Counter(there)).total()
+            if shared >= similarity * len(wanted):  # no alignment can match more words
+                score = alignment_score(lookup.numbers(wanted), lookup.numbers(there)) / len(wanted)
+                if score >= similarity:
+                    yield item, first, b" ".join(there).decode(), score
+
     def scan(batches):
         for batch in batches:
-            rows = [(d, *p) for d, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                    for p in lookup.passages(plain_words(t))]
+            rows = [(d, *m) for d, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
+                    for m in matches(plain_words(t))]
             columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32())]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["doc_id", "item_id", "first_word", "passage", "grams"])
+                                             ["doc_id", "item_id", "first_word", "passage", "similarity"])
 
     found = stored(docs.mapInArrow(
-        scan, "doc_id long, item_id long, first_word long, passage string, grams array<int>"), "benchmark_passages")
-    # How many passages hold each n-gram: at most one row per n-gram of the block.
-    counts = defaultdict(dict)
-    for r in found.select("item_id", F.explode("grams").alias("gram")).groupBy("item_id", "gram").count().collect():
-        counts[r["item_id"]][r["gram"]] = r["count"]
-    seeds = {}
-    for item, seen in counts.items():
-        limit = sorted(seen.values())[(len(seen) - 1) // 2]
-        seeds[item] = {g for g, n in seen.items() if n <= limit}
-
-    def align(batches):
-        for batch in batches:
-            scores = []
-            for item, passage, grams in zip(*(batch.column(c).to_pylist() for c in ("item_id", "passage", "grams"))):
-                words, score = items[item], 0.0
-                if not seeds[item].isdisjoint(grams):
-                    there = passage.encode().split()
-                    shared = (Counter(words) & Counter(there)).total()
-                    if shared >= similarity * len(words):  # no alignment can match more words
-                        score = alignment_score(lookup.numbers(words), lookup.numbers(there)) / len(words)
-                scores.append(score)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "item_id", "first_word", "passage")), pa.array(scores, pa.float64())],
-                ["doc_id", "item_id", "first_word", "passage", "similarity"])
-
+        scan, "doc_id long, item_id long, first_word long, passage string, similarity double"), "benchmark_passages")
     best = F.max_by(F.struct("first_word", "passage"), F.struct("similarity", -F.col("first_word"))).alias("best")
-    return (found.mapInArrow(align, "doc_id long, item_id long, first_word long, passage string, similarity double")
-            .where(F.col("similarity") >= similarity)
-            .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), best)
+    return (found.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), best)
             .select("doc_id", "item_id", "similarity", "best.*"))
 
 

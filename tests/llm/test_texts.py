@@ -93,6 +93,15 @@ def test_decontamination_finds_exact_and_edited_items(spark):
     assert decontamination.benchmark_matches(docs.where("doc_id < 0"), tests).count() == 0
 
 
+def test_decontamination_finds_many_edited_copies_beside_an_exact_one(spark):
+    item = words(120, 40)
+    changed = " ".join("changed" if k % 5 == 4 else w for k, w in enumerate(item.split()))
+    docs = spark.createDataFrame([(0, item), *((k, changed) for k in range(1, 7))], "doc_id long, text string")
+    found = decontamination.benchmark_matches(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    got = {r.doc_id: r.similarity for r in found.collect()}
+    assert got == {0: 1.0} | dict.fromkeys(range(1, 7), (32 - 7 * decontamination.PENALTY) / 40)
+
+
 def test_alignment_score_against_plain_dynamic_programming():
     import numpy as np
     rng, cost = np.random.default_rng(5), decontamination.PENALTY
