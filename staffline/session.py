@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so timestamps carry no zone shift, ANSI
 # casts, and adaptive execution for partition coalescing and skewed joins.
@@ -66,3 +66,15 @@ def job_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "staffline", job, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
+
+    This cuts the lineage: a lost executor costs a re-read, not a re-run, values
+    that depend on the partitioning stay fixed from here on, and the planner
+    knows the table's true size."""
+    spark = df.sparkSession
+    path = job_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
