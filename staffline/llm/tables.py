@@ -8,26 +8,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.session import job_folder
+from staffline.session import stored
 from staffline.sources.tables import table_path
 
+__all__ = ["crc_bucket", "hash_fraction", "keep_texts", "labelled_sample", "read_corpus", "stored"]
+
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Corpus table ``name`` of the folder ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back.
-
-    This cuts the lineage: a lost executor costs a re-read, not a re-run, and
-    values that depend on the partitioning stay fixed from here on."""
-    spark = df.sparkSession
-    path = job_folder(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def keep_texts(docs: DataFrame, wanted: Callable[[list[str | None]], Sequence[bool]]) -> DataFrame:
     """``docs`` for whose ``text`` ``wanted`` says yes; rows are filtered where they
     are read, without a shuffle."""
