@@ -14,6 +14,7 @@ from staffline.functions.leave import applied_day, leave_day
 from staffline.functions.parsing import parse_hours, parse_iso_date
 from staffline.plans import sql_helpers as q
 from staffline.session import job_folder
+from staffline.sources.csv_io import column_types, read_csv_fields, with_types
 from staffline.sources.tables import Tables
 
 
@@ -60,6 +61,21 @@ def write_split(labelled: DataFrame, path: str) -> None:
     labelled.withColumn("accepted", F.col("reject_reason").isNull()).write.partitionBy("accepted").parquet(path)
 
 
+def load_exports(spark: SparkSession, exports: dict[str, str], output: str, multi_line: bool = True) -> DataFrame:
+    """Stores CSV exports whose columns nobody declared as typed tables.
+
+    ``exports`` names the CSV file or folder of each table, which becomes
+    ``<output>/<table>.parquet``.  Returns the types found: ``table_name, column_name,
+    data_type, null_count`` (see ``column_types``)."""
+    report = []
+    for table, path in exports.items():
+        raw = read_csv_fields(spark, path, multi_line)
+        found = column_types(raw).collect()  # one row per column
+        with_types(raw, {r["column_name"]: r["data_type"] for r in found}).write.parquet(f"{output}/{table}.parquet")
+        report += [(table, *r) for r in found]
+    return spark.createDataFrame(report, "table_name string, column_name string, data_type string, null_count long")
+
+
 def _ingest_job(spark: SparkSession, name: str, labelled: DataFrame, output: str | None = None) -> DataFrame:
     path = output or job_folder(spark, name)
     write_split(labelled, path)

@@ -61,12 +61,69 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
             .option("nullValue", NO_NULL_TOKEN).csv(path))
 
 
-def read_table_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+#: What a field can be read as, the narrowest first; dates and all else are text.
+BOOLEAN_TEXT = ("True", "TRUE", "true", "False", "FALSE", "false")
+WHOLE_NUMBER = r"[+-]?[0-9]+"
+DECIMAL_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_BOOLEAN, _WHOLE, _DECIMAL, _TEXT = 1, 2, 4, 8
+
+
+def _field(name: str) -> Column:
+    """The text of a field, null if it holds one of ``MISSING``."""
+    c = F.col(f"`{name}`")
+    return F.when(~c.isin(*MISSING), c)
+
+
+def _number(c: Column) -> Column:
+    return F.btrim(c, F.lit(" \t\n\r\f\v"))
+
+
+def column_types(raw: DataFrame) -> DataFrame:
+    """``column_name, data_type, null_count`` of each column of text fields.
+
+    The type is the first of ``boolean``, ``bigint`` and ``double`` that every field
+    with a value can be read as, else ``string``; blanks around a number don't
+    matter.  A column without any value is ``double``.  One pass over all rows
+    notes which kinds of field each column has, so files and their order don't matter."""
+    notes = []
+    for name in raw.columns:
+        c = _field(name)
+        kind = (F.when(c.isin(*BOOLEAN_TEXT), _BOOLEAN)
+                .when(_number(c).rlike(f"^{WHOLE_NUMBER}$") & _number(c).try_cast("long").isNotNull(), _WHOLE)
+                .when(_number(c).rlike(f"^{DECIMAL_NUMBER}$"), _DECIMAL).when(c.isNotNull(), _TEXT))
+        notes.append(F.struct(F.lit(name).alias("column_name"), F.coalesce(F.bit_or(kind), F.lit(0)).alias("kinds"),
+                              F.count_if(c.isNull()).alias("null_count")))
+    kinds = F.col("kinds")
+    found = (F.when(kinds == _BOOLEAN, "boolean").when(kinds == _WHOLE, "bigint")
+             .when(kinds.isin(0, _DECIMAL, _DECIMAL | _WHOLE), "double").otherwise("string"))
+    return (raw.agg(F.array(*notes).alias("notes")).select(F.inline("notes"))
+            .select("column_name", found.alias("data_type"), "null_count"))
+
+
+def read_csv_fields(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """A headered CSV export with every field as text, columns named by the header.
+
+    A field may hold line breaks, so each file is read by one task.  Exports
+    without them can be split among tasks: pass ``multi_line=False``."""
+    return (spark.read.options(**CSV_OPTIONS | {"multiLine": str(multi_line).lower()}).option("inferSchema", "false")
+            .option("nullValue", NO_NULL_TOKEN).csv(path))
+
+
+def read_table_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+                   multi_line: bool = True) -> DataFrame:
     """Read a headered CSV export into a declared schema, matching columns by
     header name (any order, extra columns ignored); cells that hold one of
-    ``MISSING`` become null and text that does not fit the declared type becomes null."""
-    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
-           .option("nullValue", NO_NULL_TOKEN).csv(path))
-    return raw.select(*[
-        F.when(F.col(f"`{f.name}`").isin(*MISSING), F.lit(None))
-        .otherwise(F.col(f"`{f.name}`")).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    ``MISSING`` become null and text that does not fit the declared type becomes null.
+
+    Without a ``schema`` all columns are kept and get the types that
+    ``column_types`` finds, which reads the files once more."""
+    raw = read_csv_fields(spark, path, multi_line)
+    if schema is None:
+        return with_types(raw, {r["column_name"]: r["data_type"] for r in column_types(raw).collect()})
+    return raw.select(*[_field(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def with_types(raw: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Text fields as the types that ``column_types`` found for their columns."""
+    return raw.select(*[(_field(name) if kind in ("string", "boolean") else _number(_field(name))).cast(kind).alias(name)
+                        for name, kind in types.items()])
