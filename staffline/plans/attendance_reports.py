@@ -56,12 +56,14 @@ def shift_hours(start: str = "shift_start", end: str = "shift_end"):
 def monthly_overtime(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     """Hours beyond the scheduled shift length per employee and month, over
     worked rows with readable shift times.  Each row's overtime is computed
-    once and rows without a shift length drop out of the sum and the count."""
+    once; rows without a shift length have none and drop out of sum and count,
+    so no filter makes Spark read the clock texts a second time."""
+    over = F.col("hours") - F.col("shift")
     rows = (dated_valid_rows(attendance)
             .where((F.col("hours") != 0) & F.col("work_date").isNotNull())
-            .withColumn("shift", shift_hours()).where(F.col("shift").isNotNull())
+            .withColumn("shift", shift_hours())
             .select("employee_no", year_month(F.col("work_date")).alias("month"),
-                    F.greatest(F.col("hours") - F.col("shift"), F.lit(0.0)).alias("overtime")))
+                    F.when(over > 0, over).when(over <= 0, 0.0).alias("overtime")))
     agg = (rows.groupBy("employee_no", "month")
            .agg(exact_sum(F.col("overtime")).cast("double").alias("overtime_hours"),
                 F.count("overtime").alias("worked_rows"))

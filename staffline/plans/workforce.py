@@ -26,9 +26,8 @@ def late_arrival_trend(attendance: DataFrame, employees: DataFrame) -> DataFrame
     """Per designation and month: worked records and their exact mean late-arrival
     hours, rounded half to even; early arrivals are negative.  A record counts
     once for each designation its employee has on the staff master."""
-    late = with_punctuality(_worked(attendance)).where(F.col("late_hours").isNotNull())
-    per_person = late.groupBy("employee_no", "month").agg(
-        F.count(F.lit(1)).alias("n"), exact_sum(F.col("late_hours")).alias("total"))
+    per_person = with_punctuality(_worked(attendance)).groupBy("employee_no", "month").agg(
+        F.count("late_hours").alias("n"), exact_sum(F.col("late_hours")).alias("total")).where("n > 0")
     posts = employees.select("employee_no", "designation_id").distinct()
     return (per_person.join(posts, "employee_no").groupBy("designation_id", "month")
             .agg(F.sum("n").alias("late_rows"), F.sum("total").alias("total"))
