@@ -128,3 +128,26 @@ def people_below(employees: DataFrame, pay: DataFrame) -> DataFrame:
     return (units.join(below, "unit").where(others["people"] > 0).select(
         F.col("node").alias("manager_no"), others["people"].alias("all_reports"),
         F.when(others["paid"] > 0, others["pay"]).alias("pay_total")))
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """``node, group`` for every node in ``links`` (``a``, ``b``): all that links join,
+    directly or through others, named after the smallest.
+
+    Each round every group is drawn to the smallest group it is linked with, and
+    only links between different groups stay; nulls link nothing."""
+    links = stored(links.select("a", "b").where("a <> b").distinct(), "links")
+    groups = stored(links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+                    .withColumn("group", F.col("node")), "groups")
+    while not links.isEmpty():
+        drawn = (links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("next"))
+                 .groupBy("node").agg(F.min("next").alias("next")))
+        to = follow_links(drawn).select(F.col("node").alias("_from"), F.col("last").alias("_to"))
+
+        def renamed(df: DataFrame, column: str) -> DataFrame:
+            return (df.join(to, F.col(column) == F.col("_from"), "left")
+                    .withColumn(column, F.coalesce("_to", column)).drop("_from", "_to"))
+
+        groups = stored(renamed(groups, "group"), "groups")
+        links = stored(renamed(renamed(links, "a"), "b").where("a <> b").distinct(), "links")
+    return groups
