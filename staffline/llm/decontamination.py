@@ -1,16 +1,18 @@
 """Finding benchmark items, exact or edited, inside training documents.
 
-Word n-grams of the benchmark are looked up in every document.  A passage that
-shares one with an item, and enough words to match it, is aligned with the item
-word by word (Smith-Waterman), which tolerates changed, missing and added words.
-The benchmark is taken some thousand words at a time, each time against all
-documents.
+The benchmark's word n-grams are counted over all documents.  A passage and an
+item are joined through the rarest n-gram they share and, if they share enough
+words to match, aligned word by word (Smith-Waterman), which tolerates changed,
+missing and added words.  The benchmark is taken some hundred thousand words at
+a time, each time against all documents.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -18,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm.tables import read_corpus, stored
+from staffline.llm.tables import keep_texts, read_corpus, stored
 
 GRAM_WORDS = 3
 #: Benchmark words looked up at a time, about.
 BLOCK_WORDS = 500_000
+#: An n-gram that more items hold leads only to items with a telling word in the text.
+COMMON_ITEMS = 8
 #: An aligned passage counts from this share of the item's words on.
 SIMILARITY = 0.5
 #: What a changed, missing or added word costs; an equal word earns 1.
@@ -51,20 +55,30 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> float:
 
 
 class _Lookup:
-    """The benchmark's words and n-grams, for finding them in documents."""
+    """The benchmark's words and n-grams, for finding them in documents.
 
-    def __init__(self, items: dict[int, list[bytes]]):
+    ``counts`` says how often the documents use each known n-gram; the rarest
+    that a passage shares with an item is the seed that joins them."""
+
+    def __init__(self, items: list[tuple[int, list[bytes]]], similarity: float):
+        self.ids, self.items, self.similarity = [k for k, _ in items], [words for _, words in items], similarity
         self.words: dict[bytes, int] = {}
-        for words in items.values():
-            for w in words:
-                self.words.setdefault(w, len(self.words))
-        places = defaultdict(list)
-        self.lengths = {k: len(words) for k, words in items.items()}
-        for k, words in items.items():
-            for at, code in enumerate(self.codes(self.numbers(words)).tolist()):
+        holders = Counter(w for words in self.items for w in set(words))
+        for w in holders:
+            self.words[w] = len(self.words)
+        self.numbered = [self.numbers(words) for words in self.items]
+        places, self.wakes = defaultdict(list), defaultdict(list)
+        for k, words in enumerate(self.items):
+            for at, code in enumerate(self.codes(self.numbered[k]).tolist()):
                 places[code].append((k, at))
-        self.places = dict(places)
+            # A passage that matches an item shares this many of its words, so it
+            # holds one of any larger rest: here of the words that fewest items have.
+            needed = math.ceil(similarity * len(words))
+            for w in set(sorted(words, key=lambda w: (holders[w], w))[:len(words) - needed + 1]):
+                self.wakes[w].append(k)
         self.known = np.array(sorted(places), np.int64)
+        self.places = [places[code] for code in self.known.tolist()]
+        self.counts = np.zeros(len(self.known), np.int64)
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
@@ -80,85 +94,100 @@ class _Lookup:
             code, whole = code * len(self.words) + part, whole & (part >= 0)
         return np.where(whole, code, -1)
 
-    def passages(self, words: list[bytes]):
-        """``(item, first word, passage)`` for every stretch of ``words`` that
-        shares n-grams with an item."""
-        codes = self.codes(self.numbers(words))
+    def seeds(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where a text has known n-grams, and which."""
+        codes = self.codes(numbers)
         at = np.flatnonzero(codes >= 0)
         if not len(at) or not len(self.known):
-            return
+            return at[:0], at[:0]
         spot = np.minimum(np.searchsorted(self.known, codes[at]), len(self.known) - 1)
-        hits = defaultdict(list)
-        for k in at[self.known[spot] == codes[at]].tolist():
-            for item, place in self.places[int(codes[k])]:
-                hits[item].append((k, place))
-        for item, found in hits.items():
-            length = self.lengths[item]
-            slack, start = length // 4 + 2, 0
-            for k in range(1, len(found) + 1):
-                if k == len(found) or found[k][0] - found[k - 1][0] > length:
-                    part = found[start:k]
-                    first = max(0, min(a - b for a, b in part) - slack)
-                    last = max(a - b for a, b in part) + length + slack
-                    yield item, first, words[first:last]
-                    start = k
-
-
-def _block_matches(docs: DataFrame, items: dict[int, list[bytes]], similarity: float) -> DataFrame:
-    lookup = _Lookup(items)
-
-    def matches(words):
-        for item, first, there in lookup.passages(words):
-            wanted = items[item]
-            shared = (Counter(wanted) & Counter(there)).total()
-            if shared >= similarity * len(wanted):  # no alignment can match more words
-                score = alignment_score(lookup.numbers(wanted), lookup.numbers(there)) / len(wanted)
-                if score >= similarity:
-                    yield item, first, b" ".join(there).decode(), score
-
-    def scan(batches):
-        for batch in batches:
-            rows = [(d, *m) for d, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                    for m in matches(plain_words(t))]
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.float64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["doc_id", "item_id", "first_word", "passage", "similarity"])
-
-    found = stored(docs.mapInArrow(
-        scan, "doc_id long, item_id long, first_word long, passage string, similarity double"), "benchmark_passages")
-    best = F.max_by(F.struct("first_word", "passage"), F.struct("similarity", -F.col("first_word"))).alias("best")
-    return (found.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), best)
-            .select("doc_id", "item_id", "similarity", "best.*"))
+        found = self.known[spot] == codes[at]
+        return at[found], spot[found]
+
+    def matches(self, words: list[bytes]) -> Iterator[tuple[int, int, str, float]]:
+        """``(item id, first word, passage, similarity)`` of the passages of a text that match an item."""
+        numbers = self.numbers(words)
+        at, grams = self.seeds(numbers)
+        awake, joined = None, set()
+        for k in np.argsort(self.counts[grams], kind="stable").tolist():
+            holders = self.places[grams[k]]
+            if len(holders) > COMMON_ITEMS:  # a common phrase: only items that can match at all
+                if awake is None:
+                    awake = {i for w in set(words) & self.wakes.keys() for i in self.wakes[w]}
+                holders = [h for h in holders if h[0] in awake]
+            for item, place in holders:
+                length, start = len(self.items[item]), int(at[k]) - place
+                if (item, start) in joined:
+                    continue  # through a rarer n-gram
+                joined.add((item, start))
+                # More added words than this would cost a match its similarity.
+                added = math.ceil((1 - self.similarity) * length / PENALTY)
+                first, last = max(0, start - added), start + length + added
+                there = words[first:last]
+                if (Counter(self.items[item]) & Counter(there)).total() >= self.similarity * length:  # else no use aligning
+                    score = alignment_score(self.numbered[item], numbers[first:last]) / length
+                    if score >= self.similarity:
+                        yield self.ids[item], first, b" ".join(there).decode(), score
+
+
+def _lookups(docs: DataFrame, benchmark: DataFrame, similarity: float) -> Iterator[_Lookup]:
+    """The benchmark in blocks of bounded size, with its n-grams counted over all of ``docs``."""
+    items = (benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
+             .select(F.col("item_id").cast("long").alias("item_id"), "text").distinct())
+    words = items.agg(F.sum(F.length("text") / 5)).first()[0] or 0
+    blocks = max(1, math.ceil(words / BLOCK_WORDS))
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        lookup = _Lookup([(r["item_id"], plain_words(r["text"])) for r in rows], similarity)
+
+        def count(batches, lookup=lookup):
+            total = np.zeros(len(lookup.known), np.int64)
+            for batch in batches:
+                for text in batch.column(0).to_pylist():
+                    np.add.at(total, lookup.seeds(lookup.numbers(plain_words(text)))[1], 1)
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["gram", "n"])
+
+        for r in docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect():
+            lookup.counts[r["gram"]] = r["n"]
+        yield lookup
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, item_id, similarity, first_word, passage``: one row per document
     and benchmark item found in it, with the best matching passage.
 
-    ``benchmark`` has ``item_id`` and ``text``.  Items of fewer than three words
-    and null or empty texts match nothing; of rows with one item id, the
-    longest text counts."""
+    ``benchmark`` has ``item_id`` and ``text``; all texts of an item are searched for.
+    Items of fewer than three words and null or empty texts match nothing.
+    Documents that share an id count as one."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    items = (benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
-             .groupBy(F.col("item_id").cast("long").alias("item_id"))
-             .agg(F.max_by("text", F.struct(F.length("text"), "text")).alias("text")))
-    words = items.agg(F.sum(F.length("text") / 5)).first()[0] or 0
-    blocks = max(1, math.ceil(words / BLOCK_WORDS))
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.float64()]
     parts = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        parts.append(_block_matches(docs, {r["item_id"]: plain_words(r["text"]) for r in rows}, similarity))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.union(part)
-    return out
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    found = benchmark_matches(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    for lookup in _lookups(docs, benchmark, similarity):
+        def scan(batches, lookup=lookup):
+            for batch in batches:
+                rows = [(d, *m) for d, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
+                        for m in lookup.matches(plain_words(t))]
+                columns = list(zip(*rows)) or [()] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                                 ["doc_id", "item_id", "first_word", "passage", "similarity"])
+
+        parts.append(stored(docs.mapInArrow(
+            scan, "doc_id long, item_id long, first_word long, passage string, similarity double"), "benchmark_passages"))
+    best = F.max_by(F.struct("first_word", "passage"), F.struct("similarity", -F.col("first_word"))).alias("best")
+    return (reduce(DataFrame.union, parts).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), best)
+            .select("doc_id", "item_id", "similarity", "best.*"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` without those that hold a benchmark item.
+
+    Each row is judged by its own text where it is read, so ids may be null or
+    repeated and no text is shuffled."""
+    for lookup in _lookups(docs, benchmark, similarity):
+        docs = keep_texts(docs, lambda texts, lookup=lookup: [
+            next(lookup.matches(plain_words(t)), None) is None for t in texts])
+    return docs
 
 
 def decontamination_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ class _Scorer(dict):
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = _WORD.findall(text.lower()) if text else []
-        if not words:
+        if not words or not any(map(str.isalpha, text)):  # a fraction or a raised digit is no letter
             return UNKNOWN, 0.0
         if self.used > len(self.model.words) + MEMORY_WORDS:
             self.start()
