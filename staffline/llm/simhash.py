@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from staffline.llm.components import connected_components
 from staffline.llm.tables import read_corpus, stored
@@ -119,10 +120,28 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with
-    the smallest id; a document without ``doc_id`` is left out."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group, the one with the
+    smallest id; a document without ``doc_id`` is left out.
+
+    The ids to drop are stored first, so a short list of them is broadcast and
+    no text is shuffled.  Rows that share an id are told apart by fingerprint."""
+    groups = stored(near_duplicate_groups(docs), "near_duplicate_groups")
+    first = F.col("doc_id") == F.col("component_id")
+    listed = stored(groups.groupBy("doc_id").agg((F.count(F.lit(1)) > 1).alias("repeated"), F.bool_and(first).alias("stays"))
+                    .where("repeated or not stays"), "listed_documents")
+    alone = docs.where(F.col("doc_id").isNotNull()).join(listed, "doc_id", "left_anti").select(docs.columns)
+    if listed.where("repeated").isEmpty():
+        return alone
+
+    def scan(batches):
+        for batch in batches:
+            found = [text_fingerprint(t) for t in batch.column("text").to_pylist()]
+            yield batch.append_column("_fp", pa.array(found, pa.int64()))
+
+    shared = docs.join(listed.where("repeated"), "doc_id", "left_semi").select(docs.columns)
+    kept = groups.where(first).groupBy("doc_id").agg(F.min("fp").alias("_fp"))
+    return alone.union(shared.mapInArrow(scan, StructType([*shared.schema.fields, StructField("_fp", LongType())]))
+                       .join(kept, ["doc_id", "_fp"], "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
