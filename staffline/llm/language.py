@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm.tables import crc_bucket, hash_fraction, keep_texts, read_corpus, stored
+from staffline.llm.tokens import held_by_worker
 
 #: Training documents per language, words and n-grams kept: these bound the model.
 TRAINING_DOCS = 400
@@ -82,14 +83,8 @@ class _Scorer(dict):
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-_scorers: dict[str, _Scorer] = {}  # the worker's scorer, kept from task to task
-
-
 def _scorer(model: LanguageModel) -> _Scorer:
-    if model.key not in _scorers:
-        _scorers.clear()
-        _scorers[model.key] = _Scorer(model)
-    return _scorers[model.key]
+    return held_by_worker(model.key, lambda: _Scorer(model))
 
 
 def _log_frequencies(counts: DataFrame, key: str, languages: list[str], keep: int) -> tuple[list[str], np.ndarray]:

@@ -137,7 +137,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH,
                              "offset": table["offset"][row] + slot * n})
 
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    base = per_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    # Stored, so its size is known: while it is small, no tokens are shuffled to meet it.
+    base = stored(per_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")), "piece_ranks")
     return (pieces.join(base, ["length", "task"])
             .withColumn("place", place("length", F.col("base") + F.col("task_rank")))
             .select(*[c for c in pieces.columns if c not in ("task", "task_rank")], "place.*"))

@@ -9,9 +9,9 @@ encoding every text from scratch and gives the same ids.
 from __future__ import annotations
 
 import array
-import functools
 import os
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 
@@ -73,10 +73,22 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@functools.lru_cache(maxsize=2)
+_held: dict[str, object] = {}
+
+
+def held_by_worker(key: str, build: Callable[[], object]) -> object:
+    """What ``build`` makes, kept by the Python worker from task to task until
+    something else is asked for: models with large tables don't pile up when one
+    worker serves several steps."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = build()
+    return _held[key]
+
+
 def word_encoder(path: str) -> WordEncoder:
-    """The worker's encoder for one vocabulary, kept from task to task."""
-    return WordEncoder(path)
+    """The worker's encoder for one vocabulary."""
+    return held_by_worker(path, lambda: WordEncoder(path))
 
 
 def ids_column(encoded: list[bytes]) -> pa.Array:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm.tables import crc_bucket, labelled_sample, read_corpus
+from staffline.llm.tokens import held_by_worker
 
 #: Labelled documents of each class that a model is fitted on at most (about).
 SAMPLE_PER_CLASS = 2000
@@ -99,14 +100,8 @@ class _Scorer(dict):
                 worth.max(), np.log1p(len(words)) / 10]
 
 
-_scorers: dict[str, _Scorer] = {}  # the worker's scorer, kept from task to task
-
-
 def _scorer(model: ToxicityModel) -> _Scorer:
-    if model.key not in _scorers:
-        _scorers.clear()
-        _scorers[model.key] = _Scorer(model)
-    return _scorers[model.key]
+    return held_by_worker(model.key, lambda: _Scorer(model))
 
 
 def _ordinary_dictionary(texts: list[str]) -> bytes:
@@ -166,10 +161,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     worth = np.log((cells[1] + 0.5) / (y.sum() + 1) * (len(y) - y.sum() + 1) / (cells[0] + 0.5))
     worth[:, 0] = 0  # nothing saved says nothing
     model = ToxicityModel(ordinary, toxic, worth, np.zeros(5))
-    x = np.array([_scorer(model).features(r["text"]) for r in sample])
+    scorer = _Scorer(model)
+    x = np.array([scorer.features(r["text"]) for r in sample])
     weight = np.array([r["weight"] for r in sample])
     model.weights = _logistic(x, y, weight * len(weight) / weight.sum())
-    _scorers.clear()
     return model
 
 
