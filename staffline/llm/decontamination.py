@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm.tables import keep_texts, read_corpus, stored
+from staffline.llm.tables import keep_texts, read_corpus, small_batches, stored
 
 GRAM_WORDS = 3
 #: Benchmark words looked up at a time, about.
@@ -142,7 +142,7 @@ def _lookups(docs: DataFrame, benchmark: DataFrame, similarity: float) -> Iterat
 
         def count(batches, lookup=lookup):
             total = np.zeros(len(lookup.known), np.int64)
-            for batch in batches:
+            for batch in small_batches(batches):
                 for text in batch.column(0).to_pylist():
                     np.add.at(total, lookup.seeds(lookup.numbers(plain_words(text)))[1], 1)
             used = np.flatnonzero(total)

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffline.llm.tables import read_corpus, stored
+from staffline.llm.tables import read_corpus, small_batches, stored
 from staffline.llm.token_files import with_checksum
 from staffline.llm.tokens import ids_column, vocabulary_path, word_encoder
 
@@ -94,7 +94,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_LENG
 
     def cut(batches):
         encoder, task, seen = word_encoder(vocabulary), TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, ids = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 encoded = encoder.encode(text) + end

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from staffline.llm.components import connected_components
-from staffline.llm.tables import read_corpus, stored
+from staffline.llm.tables import read_corpus, small_batches, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -49,7 +49,7 @@ def text_fingerprint(text: str | None, shingle: int = SHINGLE_WORDS, seed: int =
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, fp`` of every document; null, empty and blank texts have ``fp`` 0."""
     def scan(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [text_fingerprint(t, shingle) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())], ["doc_id", "fp"])
 

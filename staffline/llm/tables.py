@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from staffline.session import stored
 from staffline.sources.tables import table_path
 
-__all__ = ["crc_bucket", "hash_fraction", "keep_texts", "labelled_sample", "read_corpus", "stored"]
+__all__ = ["crc_bucket", "hash_fraction", "keep_texts", "labelled_sample", "read_corpus",
+           "small_batches", "stored"]
 
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -19,11 +20,19 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """``batches`` in pieces of at most ``rows`` rows, so a Python worker turns few
+    texts into objects at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def keep_texts(docs: DataFrame, wanted: Callable[[list[str | None]], Sequence[bool]]) -> DataFrame:
     """``docs`` for whose ``text`` ``wanted`` says yes; rows are filtered where they
     are read, without a shuffle."""
     def scan(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(wanted(batch.column("text").to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(scan, docs.schema)
