@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from staffline.operators.keys import drop_known_employees
 from staffline.sources.tables import Tables
 
-# Records of these feeds are copies if they share the id, so counting ids will do.
-RECORD_IDS = {"attendance": "id", "salary": "payslip_id", "leaves": "leave_id"}
 FEEDS = ["employees", "attendance", "salary", "leaves"]
 
 
@@ -20,7 +18,10 @@ def table_checks(name: str, df: DataFrame, employees: DataFrame) -> DataFrame:
     rows whose employee number the staff master lacks."""
     spark = df.sparkSession
     rows = df.select(F.count(F.lit(1))).scalar()
-    record = df.select(RECORD_IDS[name]) if name in RECORD_IDS else df
+    # Whole rows are told apart by 128 bits of hash, so only those are shuffled;
+    # hashing skips nulls, hence the flags that say where they are.
+    content = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    record = df.select(F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(1), *content).alias("b"))
     distinct_rows = record.distinct().select(F.count(F.lit(1))).scalar()
     checks = [("rows", rows), ("repeated_rows", rows - distinct_rows)]
     if name != "employees":
