@@ -60,8 +60,14 @@ def _cuts(points: DataFrame, value: str, wanted: dict[int, tuple[float, int, int
     return found
 
 
-def kd_tree_shards(points: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
-    """``points`` with a ``shard`` from 0 to ``shards - 1``.
+def shards_for(total_bytes: int, target_bytes: float) -> int:
+    """How many leaves keep each at or below ``target_bytes``, but for single rows."""
+    return max(1, math.ceil(total_bytes / target_bytes - 1e-6))
+
+
+def kd_tree_shards(points: DataFrame, dimensions: list[str], target_bytes: float) -> DataFrame:
+    """``points`` with a ``shard``, numbered from 0: cells are cut until each
+    weighs ``target_bytes`` or, as all shards weigh the same, a little less.
 
     ``points`` has the long columns ``id`` (never null), ``weight`` (positive)
     and ``dimensions`` (never null); it is read several times, so it should be
@@ -72,17 +78,16 @@ def kd_tree_shards(points: DataFrame, dimensions: list[str], shards: int) -> Dat
     spark = points.sparkSession
     cells = points.select("*", F.lit(0).alias("cell"))
     spread: list[int] | None = None
-    open_cells = {0: shards}
+    total = points.agg(F.sum("weight")).first()[0] or 0
+    shards = shards_for(total, target_bytes)
+    open_cells = {0: shards}  # how many leaves each cell still has to give
     while any(n > 1 for n in open_cells.values()):
         sums = [F.sum("weight").alias("weight"), F.min("id").alias("id_low"), F.max("id").alias("id_high")]
         for k, d in enumerate(dimensions):
             sums += [F.min(d).alias(f"low{k}"), F.max(d).alias(f"high{k}")]
         stats = {r["cell"]: r for r in cells.groupBy("cell").agg(*sums).collect()}  # one row per cell
-        if not stats:
-            break
         if spread is None:
             spread = [max(1, stats[0][f"high{k}"] - stats[0][f"low{k}"]) for k in range(len(dimensions))]
-        total = sum(r["weight"] for r in stats.values())
         axis, wanted, split = {}, {}, {}
         for cell, r in stats.items():
             if open_cells[cell] > 1:
@@ -124,11 +129,6 @@ def kd_tree_shards(points: DataFrame, dimensions: list[str], shards: int) -> Dat
     return cells.join(names, "cell").drop("cell")
 
 
-def shards_for(total_bytes: int, target_bytes: int) -> int:
-    """How many leaves keep each at or below ``target_bytes``."""
-    return max(1, math.ceil(total_bytes / target_bytes))
-
-
 def with_slots(rows: DataFrame, group: str, id_col: str) -> DataFrame:
     """``rows`` numbered from 0 without gaps in each ``group``, as ``slot``.
 
@@ -156,7 +156,8 @@ def sharding_job(spark: SparkSession, base_dir: str, shards: int = 16) -> DataFr
     points = stored(read_corpus(spark, base_dir, "documents").select(
         F.coalesce(F.col("doc_id"), F.lit(-1)).cast("long").alias("id"), F.col("doc_id").cast("long").alias("doc_id"),
         (F.octet_length(text) + 1).cast("long").alias("weight"), F.crc32(text).alias("text_crc32")), "shard_points")
-    placed = stored(kd_tree_shards(points, ["weight", "text_crc32"], shards), "shards")
+    target = (points.agg(F.sum("weight")).first()[0] or shards) / shards
+    placed = stored(kd_tree_shards(points, ["weight", "text_crc32"], target), "shards")
     return with_slots(placed, "shard", "id").select(
         "doc_id", F.col("weight").alias("size"), "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

@@ -97,18 +97,27 @@ def test_shards_have_near_equal_bytes_and_keep_copies(spark):
     rows = [(k, int(w), int(c)) for k, (w, c) in enumerate(zip(rng.integers(1, 400, 3000), rng.integers(0, 900, 3000)))]
     rows += [(3000 + k, 200, 5) for k in range(1500)]  # a third of the rows are equal
     points = spark.createDataFrame(rows, "id long, weight long, content long")
-    placed = kd_shards.with_slots(kd_shards.kd_tree_shards(points, ["weight", "content"], 8), "shard", "id").toPandas()
+    target = sum(r[1] for r in rows) / 7.4  # eight leaves reach it, seven don't
+    placed = kd_shards.with_slots(kd_shards.kd_tree_shards(points, ["weight", "content"], target), "shard", "id").toPandas()
     sizes = placed.groupby("shard").weight.sum()
     assert len(placed) == 4500 and placed.id.is_unique and len(sizes) == 8
     assert sizes.max() - sizes.min() < 0.02 * sizes.mean()
+    assert sizes.max() <= target
     for _, group in placed.groupby("shard"):
         assert sorted(group.slot) == list(range(len(group)))
 
 
+def test_cells_are_cut_only_as_far_as_the_target_asks(spark):
+    points = spark.createDataFrame([(k, 10, k % 7) for k in range(60)], "id long, weight long, content long")
+    for target, shards in ((10_000, 1), (600, 1), (599, 2), (200, 3), (10, 60)):
+        placed = kd_shards.kd_tree_shards(points, ["weight", "content"], target)
+        assert {r["n"] for r in placed.groupBy("shard").agg(F.count("*").alias("n")).collect()} == {60 // shards}
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.where("doc_id < 0")
     token_files.write_token_files(none, str(tmp_path / "none"), vocabulary_path())
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
     assert packing.pack_documents(none, vocabulary_path()).count() == 0
     points = spark.createDataFrame([], "id long, weight long, content long")
-    assert kd_shards.kd_tree_shards(points, ["weight", "content"], 4).count() == 0
+    assert kd_shards.kd_tree_shards(points, ["weight", "content"], 100).count() == 0
