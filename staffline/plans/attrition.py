@@ -78,7 +78,8 @@ def out_of_fold_risk(rows: DataFrame, folds: int = FOLDS, penalty: float = PENAL
     columns = [*FEATURES, *known]
     sums = [a for c in columns for a in (F.count(c).alias(f"n_{c}"), F.sum(c).alias(f"sum_{c}"),
                                          F.sum(F.col(c) * F.col(c)).alias(f"squares_{c}"))]
-    folded = dealt.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("left"), *sums).collect()
+    per_fold = dealt.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("left"), *sums)
+    folded = per_fold.agg(F.collect_list(F.struct(*per_fold.columns))).first()[0]  # an entry per fold
     scored = [dealt.limit(0).withColumn("risk", F.lit(0.0))]
     for fold in folded:
         others = [r for r in folded if r is not fold]

@@ -14,7 +14,7 @@ from staffline.functions.leave import applied_day, leave_day
 from staffline.functions.parsing import parse_hours, parse_iso_date
 from staffline.plans import sql_helpers as q
 from staffline.session import job_folder
-from staffline.sources.csv_io import column_types, read_csv_fields, with_types
+from staffline.sources.csv_io import found_types, read_csv_fields, with_types
 from staffline.sources.tables import Tables
 
 
@@ -70,8 +70,8 @@ def load_exports(spark: SparkSession, exports: dict[str, str], output: str, mult
     report = []
     for table, path in exports.items():
         raw = read_csv_fields(spark, path, multi_line)
-        found = column_types(raw).collect()  # one row per column
-        with_types(raw, {r["column_name"]: r["data_type"] for r in found}).write.parquet(f"{output}/{table}.parquet")
+        found = found_types(raw)
+        with_types(raw, found).write.parquet(f"{output}/{table}.parquet")
         report += [(table, *r) for r in found]
     return spark.createDataFrame(report, "table_name string, column_name string, data_type string, null_count long")
 

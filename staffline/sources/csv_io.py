@@ -6,7 +6,7 @@ leading or trailing blanks are kept (Spark trims them on write by default).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField, StructType
 
@@ -100,6 +100,12 @@ def column_types(raw: DataFrame) -> DataFrame:
             .select("column_name", found.alias("data_type"), "null_count"))
 
 
+def found_types(raw: DataFrame) -> list[Row]:
+    """What ``column_types`` finds, fetched as one aggregate row with an entry per column."""
+    found = column_types(raw)
+    return found.agg(F.collect_list(F.struct(*found.columns))).first()[0]
+
+
 def read_csv_fields(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A headered CSV export with every field as text, columns named by the header.
 
@@ -119,11 +125,12 @@ def read_table_csv(spark: SparkSession, path: str, schema: StructType | None = N
     ``column_types`` finds, which reads the files once more."""
     raw = read_csv_fields(spark, path, multi_line)
     if schema is None:
-        return with_types(raw, {r["column_name"]: r["data_type"] for r in column_types(raw).collect()})
+        return with_types(raw, found_types(raw))
     return raw.select(*[_field(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def with_types(raw: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Text fields as the types that ``column_types`` found for their columns."""
+def with_types(raw: DataFrame, found: list[Row]) -> DataFrame:
+    """Text fields as the types that ``found_types`` names for their columns."""
+    types = {r["column_name"]: r["data_type"] for r in found}
     return raw.select(*[(_field(name) if kind in ("string", "boolean") else _number(_field(name))).cast(kind).alias(name)
-                        for name, kind in types.items()])
+                        for name, kind in ((name, types[name]) for name in raw.columns)])
