@@ -11,6 +11,7 @@ from staffline.functions.parsing import parse_hours, parse_iso_date
 from staffline.operators.keys import keep_known_employees, keys_without_rows, orphan_key_counts
 from staffline.operators.outliers import iqr_fences, outside_fences
 from staffline.operators.running import max_before
+from staffline.operators.spread import spread
 from staffline.plans import sql_helpers as q
 from staffline.sources.tables import Tables
 
@@ -70,7 +71,11 @@ def duplicate_attendance_rows(attendance: DataFrame) -> DataFrame:
 
 
 def double_punch_days(attendance: DataFrame) -> DataFrame:
-    return (attendance.groupBy("employee_no", F.col("date").alias("work_date"))
+    """Days of an employee with several distinct records.
+
+    Hardly any two rows share a day, so they are dealt by day before they are grouped."""
+    rows = attendance.select("employee_no", F.col("date").alias("work_date"), "id")
+    return (spread(rows, attendance.count(), "employee_no", "work_date").groupBy("employee_no", "work_date")
             .agg(F.count_distinct("id").alias("records"))
             .where(F.col("records") >= 2))
 
