@@ -95,7 +95,7 @@ def late_arriving_attendance(attendance: DataFrame, lag_days: int = 3,
     rows = (attendance.select("id", "employee_no", parse_iso_date(F.col("date")).alias("work_date"))
             .where(F.col("work_date").isNotNull())
             .dropDuplicates(["id"]))
-    high = max_before(rows, "id", "work_date", "high_water", block_width)
+    high = max_before(rows, "id", "work_date", "high_water", block_width, attendance.count())
     lag = F.datediff("high_water", "work_date")
     return (high.where(lag > lag_days)
             .select("id", "employee_no", "work_date", lag.cast("int").alias("lag_days")))

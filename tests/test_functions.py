@@ -78,3 +78,10 @@ def test_exact_means_match_fractions(spark):
         assert r.m2 == _half_even(mean, 2)
         assert r.m0 == _half_even(mean, 0)
         assert r.tr == int(mean)
+
+
+def test_iso_dates_are_exact(spark):
+    from staffline.functions.parsing import parse_iso_date
+    texts = ["2020-02-29", "2021-02-29", "0000-01-01", "0001-01-01", "2021-1-4", " 2021-01-04", "2021-01-04T", "2021-13-01", "2021-00-10", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_iso_date(F.col("t")).cast("string").alias("d"))
+    assert {r.t for r in rows.collect() if r.d} == {"2020-02-29", "0001-01-01"}
