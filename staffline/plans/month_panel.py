@@ -10,6 +10,7 @@ from staffline.functions.parsing import parse_hours, parse_iso_date
 from staffline.functions.payroll import repair_net
 from staffline.functions.rounding import exact_sum
 from staffline.operators.keys import keep_known_employees
+from staffline.operators.spread import spread
 from staffline.plans import sql_helpers as q
 from staffline.plans.attendance import MAX_HOURS
 from staffline.session import job_folder
@@ -26,8 +27,8 @@ def _attendance_days(attendance: DataFrame) -> DataFrame:
     # The texts are read once: Spark doesn't repeat a generator's input in what follows.
     read = F.inline(F.array(F.struct(parse_iso_date(F.col("date")).alias("day"), parse_hours(F.col("hourly_time")).alias("hours"))))
     hours = F.col("hours")
-    return (attendance.select("employee_no", "id", read).where(F.col("day").isNotNull())
-            .repartition("employee_no", "day").distinct().groupBy("employee_no", "day")
+    dated = attendance.select("employee_no", "id", read).where(F.col("day").isNotNull())
+    return (spread(dated, attendance.count(), "employee_no", "day").distinct().groupBy("employee_no", "day")
             .agg(exact_sum(F.when((hours > 0) & (hours <= MAX_HOURS), hours)).alias("worked"), F.bool_or(hours == 0).alias("zero"))
             .select("employee_no", F.trunc("day", "month").alias("month"), "worked",
                     F.when(F.col("zero") & F.col("worked").isNull(), 1).alias("absent")))

@@ -2,6 +2,7 @@
 
 from staffline.operators.spread import spread
 from staffline.plans import attendance_quality as aq
+from staffline.plans import month_panel
 from tests.test_workforce import clock, table
 
 
@@ -20,3 +21,8 @@ def test_double_punches_are_dealt_by_day_before_grouping(spark):
     days = aq.double_punch_days(rows)
     assert "REPARTITION_BY_NUM" in plan(days) and "ENSURE_REQUIREMENTS" not in plan(days)
     assert list(map(tuple, days.collect())) == [(1, "2021-01-04", 2)]
+
+
+def test_panel_deals_records_by_day_to_bounded_tasks(spark):
+    rows = table(spark, "attendance", clock(1, 1, "2021-01-04", "8"))
+    assert "REPARTITION_BY_NUM" in plan(month_panel._attendance_days(rows))
