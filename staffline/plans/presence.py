@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions.parsing import clock_seconds, parse_iso_date
 from staffline.operators.keys import keep_known_employees
+from staffline.operators.spread import spread
 from staffline.plans import sql_helpers as q
 from staffline.sources.tables import Tables
 
@@ -42,8 +43,9 @@ def presence_hours(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     new = ~F.col("id").eqNullSafe(F.lag("id").over(order)) | F.col("id").isNull()
     reached = F.greatest(F.col("start"), F.coalesce(F.max("stop").over(before), F.lit(0)))
-    marked = daily_stays(attendance).select("employee_no", "day", F.when(new, F.col("stop") - F.col("start")).alias("clocked"),
-                                            F.greatest(F.col("stop") - reached, F.lit(0)).alias("present"))
+    stays = spread(daily_stays(attendance), attendance.count(), "employee_no", "day")
+    marked = stays.select("employee_no", "day", F.when(new, F.col("stop") - F.col("start")).alias("clocked"),
+                          F.greatest(F.col("stop") - reached, F.lit(0)).alias("present"))
     hours = marked.groupBy("employee_no", "day").agg((F.sum("present") / 3600).alias("present_hours"),
                                                      (F.sum("clocked") / 3600).alias("clocked_hours"))
     return keep_known_employees(hours, employees)

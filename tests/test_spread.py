@@ -2,8 +2,8 @@
 
 from staffline.operators.spread import spread
 from staffline.plans import attendance_quality as aq
-from staffline.plans import month_panel
-from tests.test_workforce import clock, table
+from staffline.plans import month_panel, presence
+from tests.test_workforce import clock, staff, table
 
 
 def test_tasks_grow_with_the_rows(spark):
@@ -26,3 +26,8 @@ def test_double_punches_are_dealt_by_day_before_grouping(spark):
 def test_panel_deals_records_by_day_to_bounded_tasks(spark):
     rows = table(spark, "attendance", clock(1, 1, "2021-01-04", "8"))
     assert "REPARTITION_BY_NUM" in plan(month_panel._attendance_days(rows))
+
+
+def test_presence_deals_stays_by_day_to_bounded_tasks(spark):
+    rows = table(spark, "attendance", clock(1, 1, "2021-01-04", "8"))
+    assert "REPARTITION_BY_NUM" in plan(presence.presence_hours(rows, staff(spark, 1)))
