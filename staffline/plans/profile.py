@@ -77,13 +77,14 @@ def profile_csv_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_csv_text(spark, path, PROFILE_COLUMNS)
 
 
-def profile_from_csv(spark: SparkSession, exports: str, output: str) -> DataFrame:
+def profile_from_csv(spark: SparkSession, exports: str, output: str, multi_line: bool = True) -> DataFrame:
     """The profile from CSV exports ``employees.csv``, ``attendance.csv`` and
     ``salary.csv`` in ``exports``, sorted by employee.
 
     Each run writes a new folder ``output/run=<time>`` with a ``table`` and a ``csv``
-    copy and removes nothing; :func:`latest_profile` reads the newest complete run."""
-    read = {name: read_table_csv(spark, f"{exports}/{name}.csv", SCHEMAS[name])
+    copy and removes nothing; :func:`latest_profile` reads the newest complete run.
+    Large files whose fields hold no line breaks are split among tasks with ``multi_line=False``."""
+    read = {name: read_table_csv(spark, f"{exports}/{name}.csv", SCHEMAS[name], multi_line)
             for name in ("employees", "attendance", "salary")}
     run = f"{output}/run={time.time_ns():020d}"
     write_profile(employee_profile(**read), f"{run}/table", f"{run}/csv", by_employee=True)

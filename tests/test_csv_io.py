@@ -52,3 +52,19 @@ def test_digits_line_breaks_and_missing_tokens(spark):
     assert text == {"1": ("two\nlines", "1.2345"), "2": ("\\N", "15000000000"), "3": ("N/A", "0.00001")}
     typed = {r.n: (r.t, r.x) for r in read_table_csv(spark, path, df.schema).collect()}
     assert typed == {1: ("two\nlines", 1.2345), 2: ("\\N", 1.5e10), 3: (None, 1e-5)}
+
+
+def test_profile_reads_files_without_line_breaks_in_parts(spark, monkeypatch):
+    from staffline.plans import profile
+    asked = []
+
+    def read(spark, path, schema, multi_line=True):
+        asked.append(multi_line)
+        return spark.createDataFrame([], schema)
+
+    monkeypatch.setattr(profile, "read_table_csv", read)
+    monkeypatch.setattr(profile, "employee_profile", lambda **tables: None)
+    monkeypatch.setattr(profile, "write_profile", lambda *a, **k: None)
+    monkeypatch.setattr(profile, "latest_profile", lambda *a: None)
+    profile.profile_from_csv(spark, "exports", "output", multi_line=False)
+    assert asked == [False] * 3
