@@ -10,6 +10,8 @@ a 17:00 shift end counts as 15.5 hours early.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,11 +73,37 @@ def _summary_aggregates(rows: DataFrame) -> DataFrame:
     )
 
 
+def summary_totals(rows: DataFrame) -> DataFrame:
+    """What ``_summary_aggregates`` yields, for stored tables: two groupings that a stream can't hold.
+
+    Rows are first added up per employee and project, by hashing alone; only those few
+    sums then meet in the project sets, for which Spark would else sort every record.
+    Hours of valid rows stay below 100, so their six decimals fit a short decimal, and
+    late and early hours are whole hundredths: both add up exactly as plain longs."""
+    worked = F.col("hours") != 0
+    late, early = (F.when(worked, F.rint(F.col(c) * 100).cast("long")) for c in ("late_hours", "leave_early_hours"))
+    by_project = with_punctuality(rows).groupBy("employee_no", "project_code").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(worked).alias("worked_rows"),
+        F.sum(F.when(worked, F.col("hours").cast("decimal(8,6)"))).alias("hours"),
+        F.sum(late).alias("late"), F.count(late).alias("late_n"),
+        F.sum(early).alias("early"), F.count(early).alias("early_n"))
+
+    def total(hundredths: str):
+        return (F.sum(hundredths).cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(38,6)")
+
+    return by_project.groupBy("employee_no").agg(
+        F.sort_array(F.collect_set("project_code")).alias("project_codes"),
+        F.sum(F.col("n") - F.col("worked_rows")).alias("absent_count"), F.sum("worked_rows").alias("worked_rows"),
+        exact_sum(F.col("hours")).alias("hours_total"), F.sum("worked_rows").alias("hours_n"),
+        total("late").alias("late_total"), F.sum("late_n").alias("late_n"),
+        total("early").alias("early_total"), F.sum("early_n").alias("early_n"))
+
+
 def attendance_figures(attendance: DataFrame, keep_absent_only: bool = False) -> DataFrame:
     """The summary figures for every employee number in ``attendance``, known
     to the staff master or not (see ``attendance_summary``)."""
     valid = with_hours(attendance).where(F.col("hours").between(MIN_HOURS, MAX_HOURS))
-    agg = _summary_aggregates(valid)
+    agg = summary_totals(valid)
     if not keep_absent_only:
         agg = agg.where(F.col("worked_rows") > 0)
     return agg.select(

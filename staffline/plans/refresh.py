@@ -33,8 +33,8 @@ def batch_totals(attendance: DataFrame, salary: DataFrame) -> DataFrame:
 
 
 def _attendance_totals(attendance: DataFrame) -> DataFrame:
-    from staffline.plans.attendance import MAX_HOURS, MIN_HOURS, _summary_aggregates, with_hours
-    return _summary_aggregates(with_hours(attendance).where(F.col("hours").between(MIN_HOURS, MAX_HOURS)))
+    from staffline.plans.attendance import MAX_HOURS, MIN_HOURS, summary_totals, with_hours
+    return summary_totals(with_hours(attendance).where(F.col("hours").between(MIN_HOURS, MAX_HOURS)))
 
 
 def add_totals(old: DataFrame, new: DataFrame) -> DataFrame:
