@@ -83,7 +83,7 @@ def profile_from_csv(spark: SparkSession, exports: str, output: str, multi_line:
 
     Each run writes a new folder ``output/run=<time>`` with a ``table`` and a ``csv``
     copy and removes nothing; :func:`latest_profile` reads the newest complete run.
-    Large files whose fields hold no line breaks are split among tasks with ``multi_line=False``."""
+    Large files are searched for line breaks in fields first; ``multi_line=False`` says that there are none."""
     read = {name: read_table_csv(spark, f"{exports}/{name}.csv", SCHEMAS[name], multi_line)
             for name in ("employees", "attendance", "salary")}
     run = f"{output}/run={time.time_ns():020d}"

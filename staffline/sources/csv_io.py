@@ -106,11 +106,34 @@ def found_types(raw: DataFrame) -> list[Row]:
     return found.agg(F.collect_list(F.struct(*found.columns))).first()[0]
 
 
+#: Files above this many bytes are searched for line breaks inside fields before they are read.
+LARGE_FILE = 128 * 1024 * 1024
+# A line that is a whole record: fields quoted from end to end, or without any quote.
+_FIELD = r'(?:"(?:[^"\r]|"")*+"|[^",\r]*+)'
+WHOLE_RECORD = rf"^(?![\x00-\x20]+\z){_FIELD}(?:,{_FIELD})*+\r?\z"
+
+
+def every_line_is_a_record(spark: SparkSession, path: str) -> bool:
+    """Whether no field of the CSV files holds a line break, told from all their lines.
+
+    Lines that could be read in two ways, such as those with a quote inside an
+    unquoted field or with mixed line ends, count as if they held one."""
+    line = F.col("value")
+    returns = line.endswith("\r")
+    whole, same_ends = spark.read.text(path, lineSep="\n").agg(
+        F.bool_and(line.rlike(WHOLE_RECORD)), F.bool_and(returns) == F.bool_or(returns)).first()
+    return bool(whole and same_ends)
+
+
 def read_csv_fields(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A headered CSV export with every field as text, columns named by the header.
 
-    A field may hold line breaks, so each file is read by one task.  Exports
-    without them can be split among tasks: pass ``multi_line=False``."""
+    A file whose fields hold line breaks is read by one task, others are split among
+    tasks.  Only files above ``LARGE_FILE`` are searched for line breaks, which reads
+    them once more; ``multi_line=False`` says that there are none."""
+    if multi_line:
+        large = spark.read.format("binaryFile").load(path).where(F.col("length") > LARGE_FILE)
+        multi_line = large.select("length").isEmpty() or not every_line_is_a_record(spark, path)
     return (spark.read.options(**CSV_OPTIONS | {"multiLine": str(multi_line).lower()}).option("inferSchema", "false")
             .option("nullValue", NO_NULL_TOKEN).csv(path))
 

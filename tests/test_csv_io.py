@@ -1,9 +1,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from staffline.sources.csv_io import read_csv_text, read_table_csv, write_csv
+from staffline.sources import csv_io
+from staffline.sources.csv_io import read_csv_fields, read_csv_text, read_table_csv, write_csv
 from staffline.sources.holidays import holiday_dates, read_holidays_csv
 
 
@@ -68,3 +70,26 @@ def test_profile_reads_files_without_line_breaks_in_parts(spark, monkeypatch):
     monkeypatch.setattr(profile, "latest_profile", lambda *a: None)
     profile.profile_from_csv(spark, "exports", "output", multi_line=False)
     assert asked == [False] * 3
+
+
+# Made-up remarks. The last ones can't be told line by line, so their files are read whole.
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("remark, split", [
+    ("plain", True), ('"a ""quoted"", word"', True), ('""', True), ("", True), ('"two\nlines"', False),
+    ('"""\n"', False), ('5" pipe,"two\nlines', False), ('5" pipe', False), ("one\rreturn", False)])
+def test_large_files_are_split_unless_fields_hold_line_breaks(spark, monkeypatch, remark, split, end):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "leaves.csv")
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        f.write(end.join(["leave_id,remarks,type", *(f"{i},{remark if i == 700 else 'ill'},A" for i in range(2000))]) + end)
+    whole = read_csv_fields(spark, path)
+    assert whole.rdd.getNumPartitions() == 1
+    rows = sorted(map(tuple, whole.collect()), key=repr)
+    monkeypatch.setattr(csv_io, "LARGE_FILE", 1000)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = read_csv_fields(spark, path)
+        assert (read.rdd.getNumPartitions() > 1) == split
+        assert sorted(map(tuple, read.collect()), key=repr) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
